@@ -89,15 +89,16 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["shard_id", "sequence_number"])
 
 
-def explode_pushed_batches(batches: DataFrame) -> DataFrame:
+def explode_pushed_batches(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``records`` over distinct batches, with its 0-based ``position``.
 
     A batch delivered again repeats the whole row and is taken once; a null or empty
-    ``records`` gives no rows.
+    ``records`` gives no rows, or one row with a null ``position`` when ``keep_empty``.
     """
     distinct = batches.dropDuplicates(["batch_id"])
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return distinct.select(
-        "batch_id", "delivered_at", F.posexplode("records").alias("position", "record")
+        "batch_id", "delivered_at", explode("records").alias("position", "record")
     ).select(
         "batch_id",
         "delivered_at",
