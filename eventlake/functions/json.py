@@ -1,20 +1,31 @@
-"""JSON text and variant expressions.
+"""JSON text and variant expressions, written as Spark SQL.
 
 Payloads are parsed once into Spark's ``VARIANT`` type. A variant keeps every key, tells a JSON
 ``null`` (a variant null) from an absent key (SQL ``NULL``), and keeps numbers exact.
+
+The builders take and return SQL expression text; ``F.expr`` turns a finished expression into
+a column in one call, which keeps plan construction cheap for expressions with many branches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that Python's int() and float() would read as a number, without the special spellings.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+INTEGER_TYPES = ("bigint", "long", "int", "integer", "smallint", "short", "tinyint", "byte")
+FLOAT_TYPES = ("double", "float", "real")
+
+
+def lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
-def parse_one(text: Column) -> Column:
+def parse_one(text: str) -> str:
     """The variant of ``text`` when it is exactly one JSON value, else ``NULL``.
 
     Spark's JSON parser stops after the first value, so ``{"a":1} x`` would pass on its own.
@@ -22,64 +33,79 @@ def parse_one(text: Column) -> Column:
     comma-separated lists in the same single parse. Single quotes and ``NaN`` are rejected by
     the parser.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.array_size(wrapped.try_cast("array<variant>")) == 1
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    wrapped = f"try_parse_json(concat('[', {text}, ']'))"
+    return f"CASE WHEN array_size(try_cast({wrapped} AS ARRAY<VARIANT>)) = 1 THEN try_variant_get({wrapped}, '$[0]') END"
+
+
+def with_parsed(df: DataFrame, text: str, name: str = "event") -> DataFrame:
+    """Add ``name``, the variant of SQL expression ``text`` (see ``parse_one``), parsed once per row.
+
+    The parse runs inside a generator. Spark pushes filters through projections by copying
+    the filtered expression, so a filter on anything derived from the parsed value would
+    otherwise parse the text again; filters do not pass a generator's output.
+    """
+    return df.select("*", F.expr(f"inline(array(named_struct('{name}', {parse_one(text)})))"))
 
 
-def top_kind(text: Column) -> Column:
+def top_kind(text: str) -> str:
     """JSON kind of a text known to hold one JSON value, from its first non-blank character.
 
-    Cheaper than inspecting the parsed value, which would describe every nested field.
+    Cheaper than describing the parsed value, which would walk every nested field.
     """
-    first = F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
+    first = f"regexp_extract({text}, '^[ \\\\t\\\\r\\\\n]*(.)', 1)"
     return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
+        f"CASE {first} WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '\"' THEN 'string' "
+        "WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"
     )
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a variant: string, integer, number, boolean, null, object or array.
+def kind_of_schema(s: str) -> str:
+    """JSON kind from a ``schema_of_variant`` result: string, integer, number, boolean, null, object, array.
 
     ``integer`` is a number written without fraction or exponent. The variant stores such
     numbers as integer types, or as ``DECIMAL(p,0)`` with ``p >= 19`` when they exceed 64 bits;
     a ``DECIMAL(p,0)`` that fits 64 bits was written with a zero fraction (``3.0``).
     """
-    s = F.schema_of_variant(v)
     return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(s.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), "integer")
-        .otherwise("number")
+        f"CASE WHEN {s} IS NULL THEN NULL "
+        f"WHEN startswith({s}, 'OBJECT') THEN 'object' "
+        f"WHEN startswith({s}, 'ARRAY') THEN 'array' "
+        f"WHEN {s} = 'STRING' THEN 'string' "
+        f"WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN {s} = 'VOID' THEN 'null' "
+        f"WHEN {s} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer' "
+        f"WHEN {s} RLIKE '^DECIMAL\\\\((19|[2-9][0-9]),0\\\\)$' THEN 'integer' "
+        "ELSE 'number' END"
     )
 
 
-def as_text(v: Column) -> Column:
-    """The string a JSON text value holds; ``NULL`` for every other kind."""
-    return F.when(kind(v) == "string", v.cast("string"))
+def kind(v: str) -> str:
+    """JSON kind of a variant expression."""
+    return kind_of_schema(f"schema_of_variant({v})")
+
+
+def with_kinds(df: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Add each variant expression in ``values`` as a column and its JSON kind as ``<name>__kind``.
+
+    The values and kinds are computed once each, in their own projections, so expressions
+    that test a kind several times do not re-describe the value every time.
+    """
+    staged = df.select("*", *[F.expr(v).alias(n) for n, v in values.items()])
+    return staged.select("*", *[F.expr(kind(f"`{n}`")).alias(f"{n}__kind") for n in values])
 
 
-def field(v: Column, name: str) -> Column:
+def field(v: str, name: str) -> str:
     """Top-level member ``name`` of an object variant: SQL ``NULL`` when absent, variant null when null."""
-    return F.try_variant_get(v, "$" + _path_key(name), "variant")
+    escaped = name.replace("\\", "\\\\").replace("'", "\\'").replace('"', '\\"')
+    return f"try_variant_get({v}, '$[\"{escaped}\"]')"
 
 
-def _path_key(name: str) -> str:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"['{escaped}']"
+def as_text(v: str) -> str:
+    """The string a JSON text value holds; ``NULL`` for every other kind."""
+    return f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN cast({v} AS STRING) END"
 
 
-def as_type(v: Column, data_type: str) -> Column:
+def as_type(v: str, data_type: str, k: str | None = None) -> str:
     """Convert a variant to ``data_type`` only when the JSON value fits it, else ``NULL``.
 
     * integer types: a JSON integer in range, or integer text;
@@ -88,32 +114,38 @@ def as_type(v: Column, data_type: str) -> Column:
     * ``array<string>``: a list whose elements are all texts;
     * boolean: a JSON boolean.
 
-    Booleans never become numbers and numbers never become text.
+    Booleans never become numbers and numbers never become text. ``k`` is the value's kind
+    when already computed (see ``with_kinds``).
     """
     t = data_type.strip().lower()
-    k = kind(v)
-    text = v.cast("string")
-    if t in ("bigint", "long", "int", "integer", "smallint", "short", "tinyint", "byte"):
+    k = kind(v) if k is None else k
+    text = f"cast({v} AS STRING)"
+    if t in INTEGER_TYPES:
         return (
-            F.when(k == "integer", F.try_variant_get(v, "$", t))
-            .when((k == "string") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast(t))
+            f"CASE WHEN {k} = 'integer' THEN try_variant_get({v}, '$', '{t}') "
+            f"WHEN {k} = 'string' AND {text} RLIKE {lit(INTEGER_TEXT)} THEN try_cast(trim({text}) AS {t}) END"
         )
-    if t in ("double", "float", "real"):
+    if t in FLOAT_TYPES:
         return (
-            F.when(k.isin("integer", "number"), F.try_variant_get(v, "$", t))
-            .when((k == "string") & text.rlike(NUMBER_TEXT), F.trim(text).try_cast(t))
+            f"CASE WHEN {k} IN ('integer', 'number') THEN try_variant_get({v}, '$', '{t}') "
+            f"WHEN {k} = 'string' AND {text} RLIKE {lit(NUMBER_TEXT)} THEN try_cast(trim({text}) AS {t}) END"
         )
     if t == "string":
-        return F.when(k == "string", text)
+        return f"CASE WHEN {k} = 'string' THEN {text} END"
     if t == "boolean":
-        return F.when(k == "boolean", F.try_variant_get(v, "$", "boolean"))
+        return f"CASE WHEN {k} = 'boolean' THEN try_variant_get({v}, '$', 'boolean') END"
     if t == "array<string>":
-        elements = v.try_cast("array<variant>")
-        all_text = F.forall(elements, lambda e: F.schema_of_variant(e) == "STRING")
-        return F.when((k == "array") & all_text, F.try_variant_get(v, "$", "array<string>"))
-    return F.try_variant_get(v, "$", t)
+        all_text = f"forall(try_cast({v} AS ARRAY<VARIANT>), e -> schema_of_variant(e) = 'STRING')"
+        return f"CASE WHEN {k} = 'array' AND {all_text} THEN try_variant_get({v}, '$', 'array<string>') END"
+    return f"try_variant_get({v}, '$', '{t}')"
+
+
+def integer_field(v: str, name: str) -> str:
+    """A top-level JSON integer of an object variant as BIGINT; ``NULL`` for any other kind."""
+    value = field(v, name)
+    return f"CASE WHEN {kind(value)} = 'integer' THEN try_variant_get({value}, '$', 'bigint') END"
 
 
-def to_json_text(v: Column) -> Column:
-    """Compact JSON text of a variant or struct, nulls kept."""
-    return F.to_json(v, {"ignoreNullFields": "false"})
+def expr(sql: str) -> Column:
+    """A column from SQL expression text."""
+    return F.expr(sql)

@@ -30,34 +30,18 @@ DATE_PART_COLUMNS = ("year", "month", "day")
 MANDATORY = ("event_type", "timestamp")
 
 
-def _flat_entries(v: Column) -> Column:
-    """``array<struct<name, value, nested>>``: flattened, lower-cased fields of an object variant.
+def _flat_entries(v: str) -> str:
+    """SQL ``array<struct<name, value, nested>>``: flattened, lower-cased fields of an object variant.
 
     ``nested`` marks names made from a member of an object field.
     """
-    top = F.map_entries(v.try_cast("map<string,variant>"))
-
-    def expand(e: Column) -> Column:
-        inner = e["value"].try_cast("map<string,variant>")
-        members = F.transform(
-            F.map_entries(inner),
-            lambda x: F.struct(
-                F.lower(F.concat(e["key"], F.lit("_"), x["key"])).alias("name"),
-                x["value"].alias("value"),
-                F.lit(True).alias("nested"),
-            ),
-        )
-        single = F.array(
-            F.struct(F.lower(e["key"]).alias("name"), e["value"].alias("value"), F.lit(False).alias("nested"))
-        )
-        return F.when(inner.isNotNull(), members).otherwise(single)
-
-    return F.flatten(F.transform(top, expand))
-
-
-def _names(entries: Column, nested: bool | None = None) -> Column:
-    kept = entries if nested is None else F.filter(entries, lambda x: x["nested"] == F.lit(nested))
-    return F.transform(kept, lambda x: x["name"])
+    members = (
+        "transform(map_entries(try_cast(e.value AS MAP<STRING, VARIANT>)), "
+        "x -> named_struct('name', lower(concat(e.key, '_', x.key)), 'value', x.value, 'nested', true))"
+    )
+    single = "array(named_struct('name', lower(e.key), 'value', e.value, 'nested', false))"
+    expand = f"CASE WHEN try_cast(e.value AS MAP<STRING, VARIANT>) IS NOT NULL THEN {members} ELSE {single} END"
+    return f"flatten(transform(map_entries(try_cast({v} AS MAP<STRING, VARIANT>)), e -> {expand}))"
 
 
 def explode_object_events(objects: DataFrame, events: str = "events", texts: str = "texts") -> DataFrame:
@@ -68,44 +52,40 @@ def explode_object_events(objects: DataFrame, events: str = "events", texts: str
     event, two names meet after flattening, or when a name one event builds from an object
     field is a plain field of another event: a table read of the whole object could not hold
     both, so the whole object is quarantined. Adds ``event_index``, ``event``,
-    ``_source_text``, ``fields`` (``NULL`` for collision objects) and ``collision``.
-    Computed per object row, so it needs no shuffle.
+    ``_source_text``, ``fields`` (flattened ``map<string,variant>``, ``NULL`` for collision
+    objects) and ``collision``. Computed per object row, so it needs no shuffle; the flattened
+    maps are built before the explode, so later filters never rebuild them.
     """
-    flat = F.transform(F.col(events), _flat_entries)
-    inside = F.exists(
-        F.col("_flat"), lambda es: F.array_size(F.array_distinct(_names(es))) < F.array_size(_names(es))
-    )
-    nested_names = F.flatten(F.transform(F.col("_flat"), lambda es: _names(es, True)))
-    plain_names = F.flatten(F.transform(F.col("_flat"), lambda es: _names(es, False)))
-    across = F.arrays_overlap(nested_names, plain_names)
-    staged = objects.withColumn("_flat", flat).withColumn(
-        "collision", F.coalesce(inside | across, inside, F.lit(False))
-    )
+    flat = f"transform(`{events}`, ev -> {_flat_entries('ev')})"
+    names = "transform(es, x -> x.name)"
+    inside = f"exists(_flat, es -> array_size(array_distinct({names})) < array_size({names}))"
+    nested = "flatten(transform(_flat, es -> transform(filter(es, x -> x.nested), x -> x.name)))"
+    plain = "flatten(transform(_flat, es -> transform(filter(es, x -> NOT x.nested), x -> x.name)))"
+    collision = f"coalesce(({inside}) OR arrays_overlap({nested}, {plain}), {inside}, false)"
+    staged = objects.withColumn("_flat", F.expr(flat)).withColumn("collision", F.expr(collision))
     keep = [c for c in objects.columns if c not in (events, texts)]
-    exploded = staged.select(
-        *keep,
-        "collision",
-        F.posexplode(F.arrays_zip(F.col(events).alias("e"), F.col(texts).alias("t"), F.col("_flat").alias("f"))).alias(
-            "event_index", "z"
-        ),
+    maps = (
+        "CASE WHEN collision THEN array_repeat(CAST(NULL AS MAP<STRING, VARIANT>), size(_flat)) "
+        "ELSE transform(_flat, es -> map_from_entries(transform(es, x -> struct(x.name, x.value)))) END"
     )
-    fields = F.map_from_entries(F.transform(F.col("z.f"), lambda x: F.struct(x["name"], x["value"])))
+    zipped = F.arrays_zip(F.col(events), F.col(texts), F.expr(maps).alias("_maps"))
+    exploded = staged.select(*keep, "collision", F.posexplode(zipped).alias("event_index", "z"))
     return exploded.select(
         *keep,
         "event_index",
-        F.col("z.e").alias("event"),
-        F.col("z.t").alias("_source_text"),
+        F.col(f"z.{events}").alias("event"),
+        F.col(f"z.{texts}").alias("_source_text"),
         "collision",
-        F.when(~F.col("collision"), fields).alias("fields"),
+        F.col("z._maps").alias("fields"),
     )
 
 
 def objects_from_bodies(objects: DataFrame, body: str = "body") -> DataFrame:
     """Parse each object body: its non-blank lines into ``texts`` and their variants into ``events``."""
-    lines = F.filter(F.split(F.col(body), "\n"), lambda l: F.regexp_like(l, F.lit(r"\S")))
+    lines = f"filter(split(`{body}`, '\\n'), l -> l RLIKE '\\\\S')"
     return (
-        objects.withColumn("texts", lines)
-        .withColumn("events", F.transform(F.col("texts"), J.parse_one))
+        objects.withColumn("texts", F.expr(lines))
+        .withColumn("events", F.expr(f"transform(texts, l -> {J.parse_one('l')})"))
         .drop(body)
     )
 
@@ -115,36 +95,38 @@ def single_event_objects(df: DataFrame, event: str = "event", text: str = "paylo
     return df.withColumn("events", F.array(F.col(event))).withColumn("texts", F.array(F.col(text))).drop(event)
 
 
-def _get(name: str) -> Column:
-    return F.try_element_at(F.col("fields"), F.lit(name))
+def _get(name: str) -> str:
+    return f"try_element_at(fields, {J.lit(name)})"
 
 
 def quarantine_reason() -> Column:
     """First cause that applies: collision, missing_both, missing_event_type, missing_timestamp."""
 
     def missing(name: str) -> Column:
-        value = _get(name)
+        value = F.col(name)
         return value.isNull() | F.is_variant_null(value)
 
     return (
         F.when(F.col("collision"), "collision")
-        .when(missing(MANDATORY[0]) & missing(MANDATORY[1]), "missing_both")
-        .when(missing(MANDATORY[0]), "missing_event_type")
-        .when(missing(MANDATORY[1]), "missing_timestamp")
+        .when(missing("_et") & missing("_ts"), "missing_both")
+        .when(missing("_et"), "missing_event_type")
+        .when(missing("_ts"), "missing_timestamp")
     )
 
 
-def event_date() -> Column:
-    """Date starting the ``timestamp`` text; ``NULL`` for other text, numbers and impossible dates."""
-    return D.leading_date(J.as_text(_get("timestamp")))
-
-
 def validate_events(exploded: DataFrame) -> DataFrame:
-    """Add ``quarantine_reason`` (``NULL`` for valid events), ``valid`` and ``event_date``."""
+    """Add ``quarantine_reason`` (``NULL`` for valid events), ``valid`` and ``event_date``.
+
+    ``event_date`` is the date starting the ``timestamp`` text; other text, numbers and
+    impossible dates give ``NULL``.
+    """
+    staged = J.with_kinds(exploded, {"_et": _get(MANDATORY[0]), "_ts": _get(MANDATORY[1])})
+    ts_text = "CASE WHEN _ts__kind = 'string' THEN cast(_ts AS STRING) END"
     return (
-        exploded.withColumn("quarantine_reason", quarantine_reason())
+        staged.withColumn("quarantine_reason", quarantine_reason())
         .withColumn("valid", F.col("quarantine_reason").isNull())
-        .withColumn("event_date", event_date())
+        .withColumn("event_date", F.expr(D.leading_date(ts_text)))
+        .drop("_et", "_ts", "_et__kind", "_ts__kind")
     )
 
 
@@ -158,26 +140,31 @@ def curate_single_events(df: DataFrame, event: str = "event", text: str = "paylo
     return validate_events(explode_object_events(single_event_objects(df, event, text)))
 
 
-def conformed_columns(schema: TableSchema, run: RunContext) -> list[Column]:
-    """One expression per catalog column, in ordinal order, over a validated frame."""
-    parts = dict(zip(DATE_PART_COLUMNS, D.date_parts(F.col("event_date"))))
+def _special(name: str) -> bool:
+    return name in (RUN_ID_COLUMN, RUN_TIME_COLUMN, *DATE_PART_COLUMNS)
+
+
+def conform(validated: DataFrame, schema: TableSchema, run: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid events as rows of the catalog table, plus the ``keep`` columns in front.
+
+    Each catalog column takes the same-named field when its JSON value fits the column type;
+    the run id and clock stamp every row; year, month and day come from ``event_date``.
+    """
+    fields = {f"_f{i}": _get(c.name) for i, c in enumerate(schema.columns) if not _special(c.name)}
+    staged = J.with_kinds(validated.where(F.col("valid")).select(*keep, "fields", "event_date"), fields)
+    parts = {"year": "year(event_date)", "month": "month(event_date)", "day": "dayofmonth(event_date)"}
     out = []
-    for c in schema.columns:
+    for i, c in enumerate(schema.columns):
         if c.name == RUN_ID_COLUMN:
-            expr = F.lit(run.run_id).cast(c.data_type)
+            sql = J.lit(run.run_id)
         elif c.name == RUN_TIME_COLUMN:
-            expr = F.lit(run.clock_text).cast(c.data_type)
+            sql = f"TIMESTAMP {J.lit(run.clock_text)}"
         elif c.name in parts:
-            expr = parts[c.name].cast(c.data_type)
+            sql = parts[c.name]
         else:
-            expr = J.as_type(_get(c.name), c.data_type)
-        out.append(expr.alias(c.name))
-    return out
-
-
-def conform(validated: DataFrame, schema: TableSchema, run: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid events as rows of the catalog table, plus the ``keep`` columns in front."""
-    return validated.where(F.col("valid")).select(*keep, *conformed_columns(schema, run))
+            sql = J.as_type(f"_f{i}", c.data_type, f"_f{i}__kind")
+        out.append(F.expr(f"CAST({sql} AS {c.data_type})").alias(c.name))
+    return staged.select(*keep, *out)
 
 
 def quarantine_records(validated: DataFrame, run: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -191,6 +178,7 @@ def quarantine_records(validated: DataFrame, run: RunContext, keep: tuple[str, .
         F.col("quarantine_reason").alias("reason"),
         F.lit(run.run_id).alias(RUN_ID_COLUMN),
         F.lit(run.clock_text).cast("timestamp").alias(RUN_TIME_COLUMN),
-        *D.date_parts(F.col("event_date")),
+        *[F.expr(p) for p in D.date_parts("event_date")],
     )
-    return validated.where(~F.col("valid")).select(*keep, "quarantine_reason", J.to_json_text(doc).alias("record"))
+    record = F.to_json(doc, {"ignoreNullFields": "false"})
+    return validated.where(~F.col("valid")).select(*keep, "quarantine_reason", record.alias("record"))

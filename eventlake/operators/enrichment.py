@@ -6,7 +6,7 @@ present, and numbers keep their exact value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
@@ -32,26 +32,32 @@ def flag_enriched(record: Column) -> Column:
     return set_keys(record, {"enriched": F.parse_json(F.lit("true"))})
 
 
-def squared_value(value: Column) -> Column:
-    """``value ** 2`` as a variant when ``value`` is a JSON number or boolean, else ``NULL``.
+def squared_value(v: str, k: str) -> str:
+    """SQL: ``v ** 2`` as a variant when ``v`` (of kind ``k``) is a JSON number or boolean, else ``NULL``.
 
     Integers and booleans (true 1, false 0) square exactly while the result fits 64 bits, then
     fall back to a double; other numbers square as doubles.
     """
-    k = J.kind(value)
-    as_long = F.when(k == "boolean", F.try_variant_get(value, "$", "boolean").cast("long")).when(
-        k == "integer", F.try_variant_get(value, "$", "bigint")
+    as_long = (
+        f"CASE WHEN {k} = 'boolean' THEN cast(try_variant_get({v}, '$', 'boolean') AS BIGINT) "
+        f"WHEN {k} = 'integer' THEN try_variant_get({v}, '$', 'bigint') END"
     )
-    exact = F.try_multiply(as_long, as_long)
-    as_double = F.try_variant_get(value, "$", "double")
+    exact = f"try_multiply({as_long}, {as_long})"
+    as_double = f"try_variant_get({v}, '$', 'double')"
     return (
-        F.when(k.isin("integer", "boolean") & exact.isNotNull(), exact.cast("variant"))
-        .when(k.isin("integer", "number"), (as_double * as_double).cast("variant"))
+        f"CASE WHEN {k} IN ('integer', 'boolean') AND {exact} IS NOT NULL THEN cast({exact} AS VARIANT) "
+        f"WHEN {k} IN ('integer', 'number') THEN cast({as_double} * {as_double} AS VARIANT) END"
     )
 
 
-def stamp_and_square(record: Column, processed_at_text: Column) -> Column:
-    """Set ``processed_at`` and, when ``value`` is numeric, ``value_squared``; keep everything else."""
-    square = squared_value(F.try_element_at(record, F.lit("value")))
-    stamped = set_keys(record, {"processed_at": processed_at_text.cast("variant")})
-    return F.when(square.isNull(), stamped).otherwise(set_keys(stamped, {"value_squared": square}))
+def with_enriched(df: DataFrame, record: str, processed_at: Column) -> DataFrame:
+    """Replace map column ``record`` by its enriched form.
+
+    ``processed_at`` is set; ``value_squared`` is set when ``value`` is numeric, and an existing
+    ``value_squared`` is otherwise kept.
+    """
+    staged = J.with_kinds(df, {"_value": f"try_element_at(`{record}`, 'value')"})
+    square = F.expr(squared_value("_value", "_value__kind"))
+    stamped = set_keys(F.col(record), {"processed_at": processed_at.cast("variant")})
+    enriched = F.when(square.isNull(), stamped).otherwise(set_keys(stamped, {"value_squared": square}))
+    return staged.withColumn(record, enriched).drop("_value", "_value__kind")

@@ -31,51 +31,54 @@ from eventlake.functions import text as X
 REQUIRED_KEYS = ("event_type", "timestamp")
 
 
-def _holds_both_names(kind: Column, text: Column, v: Column) -> Column:
-    elements = F.transform(v.try_cast("array<variant>"), lambda e: J.as_text(e))
-    in_array = F.array_contains(elements, REQUIRED_KEYS[0]) & F.array_contains(elements, REQUIRED_KEYS[1])
-    s = v.cast("string")
-    in_string = s.contains(REQUIRED_KEYS[0]) & s.contains(REQUIRED_KEYS[1])
-    return F.when(kind == "array", F.coalesce(in_array, F.lit(False))).when(kind == "string", in_string).otherwise(False)
+def _holds_both_names(kind: str, v: str) -> str:
+    """SQL: an array holding both key names as elements, or a string holding both as substrings."""
+    a, b = (f"'{k}'" for k in REQUIRED_KEYS)
+    elements = f"try_variant_get({v}, '$', 'array<string>')"
+    text = f"cast({v} AS STRING)"
+    return (
+        f"CASE WHEN {kind} = 'array' THEN coalesce(array_contains({elements}, {a}) AND array_contains({elements}, {b}), false) "
+        f"WHEN {kind} = 'string' THEN contains({text}, {a}) AND contains({text}, {b}) ELSE false END"
+    )
 
 
-def route_text(df: DataFrame, text: str = "payload", decoded: Column | None = None) -> DataFrame:
+def route_text(df: DataFrame, text: str = "payload", decoded: str | None = None) -> DataFrame:
     """Add ``event`` (the parsed variant), ``route``, ``reason`` and ``type_dir`` to ``df``.
 
-    ``text`` names the decoded payload column (``NULL`` when undecodable). ``decoded`` is an
+    ``text`` names the decoded payload column (``NULL`` when undecodable). ``decoded`` names an
     optional boolean column, false when base64 decoding failed, to tell ``base64`` from
     ``encoding`` errors.
     """
-    payload = F.col(text)
-    parsed = df.withColumn("event", J.parse_one(payload))
-    v = F.col("event")
-    kind = J.top_kind(payload)
-    has_keys = J.field(v, REQUIRED_KEYS[0]).isNotNull() & J.field(v, REQUIRED_KEYS[1]).isNotNull()
+    parsed = J.with_parsed(df, f"`{text}`", "event")
+    kind = J.top_kind(f"`{text}`")
+    has_keys = " AND ".join(f"{J.field('event', k)} IS NOT NULL" for k in REQUIRED_KEYS)
+    base64_failed = f"NOT `{decoded}`" if decoded else "false"
     reason = (
-        F.when(decoded == F.lit(False) if decoded is not None else F.lit(False), "base64")
-        .when(payload.isNull(), "encoding")
-        .when(v.isNull(), "json")
-        .when(kind.isin("number", "boolean", "null"), "not_object")
-        .when(_holds_both_names(kind, payload, v), "not_object")
-        .when(kind.isin("array", "string"), "schema")
-        .when(~has_keys, "schema")
+        f"CASE WHEN {base64_failed} THEN 'base64' "
+        f"WHEN `{text}` IS NULL THEN 'encoding' "
+        "WHEN event IS NULL THEN 'json' "
+        f"WHEN {kind} IN ('number', 'boolean', 'null') THEN 'not_object' "
+        f"WHEN {_holds_both_names(kind, 'event')} THEN 'not_object' "
+        f"WHEN {kind} IN ('array', 'string') THEN 'schema' "
+        f"WHEN NOT ({has_keys}) THEN 'schema' END"
+    )
+    route = (
+        "CASE WHEN reason IN ('base64', 'encoding', 'json', 'not_object') THEN 'error' "
+        "WHEN reason = 'schema' THEN 'invalid' ELSE 'raw' END"
     )
-    et = J.field(v, "event_type")
+    et = J.field("event", "event_type")
     et_kind = J.kind(et)
     type_dir = (
-        F.when(et_kind == "string", et.cast("string"))
-        .when(et_kind == "null", "None")
-        .when(et_kind == "boolean", F.when(et.cast("string") == "true", "True").otherwise("False"))
-        .otherwise(et.cast("string"))
-    )
-    routed = parsed.withColumn("reason", reason)
-    route = (
-        F.when(F.col("reason").isin("base64", "encoding", "json", "not_object"), "error")
-        .when(F.col("reason") == "schema", "invalid")
-        .otherwise("raw")
+        f"CASE WHEN route <> 'raw' THEN NULL "
+        f"WHEN {et_kind} = 'string' THEN cast({et} AS STRING) "
+        f"WHEN {et_kind} = 'null' THEN 'None' "
+        f"WHEN {et_kind} = 'boolean' THEN CASE WHEN cast({et} AS STRING) = 'true' THEN 'True' ELSE 'False' END "
+        f"ELSE cast({et} AS STRING) END"
     )
-    return routed.withColumn("route", route).withColumn(
-        "type_dir", F.when(F.col("route") == "raw", type_dir)
+    return (
+        parsed.withColumn("reason", F.expr(reason))
+        .withColumn("route", F.expr(route))
+        .withColumn("type_dir", F.expr(type_dir))
     )
 
 
@@ -115,8 +118,9 @@ def route_pushed_records(records: DataFrame) -> DataFrame:
     """Route exploded pushed records: base64, then UTF-8, then JSON and keys."""
     decoded = X.base64_bytes(F.col("data_b64"))
     staged = records.withColumn("_bytes", decoded).withColumn("payload", X.utf8_text(F.col("_bytes")))
-    routed = route_text(staged, "payload", decoded=F.col("_bytes").isNotNull())
-    return routed.drop("_bytes")
+    staged = staged.withColumn("_decoded", F.col("_bytes").isNotNull())
+    routed = route_text(staged, "payload", decoded="_decoded")
+    return routed.drop("_bytes", "_decoded")
 
 
 def outcome_counts(routed: DataFrame, *keys: str) -> DataFrame:

@@ -53,10 +53,9 @@ def dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
 
 
-def integer_field(event: Column, name: str) -> Column:
-    """A top-level JSON integer of an object variant as BIGINT; ``NULL`` for any other kind."""
-    value = J.field(event, name)
-    return F.when(J.kind(value) == "integer", F.try_variant_get(value, "$", "bigint"))
+def integer_field(event: str, name: str) -> Column:
+    """A top-level JSON integer of the object variant column ``event`` as BIGINT, else ``NULL``."""
+    return F.expr(J.integer_field(f"`{event}`", name))
 
 
 def make_date(year: str = "year", month: str = "month", day: str = "day") -> Column:

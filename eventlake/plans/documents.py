@@ -19,8 +19,7 @@ from eventlake.sources import tables as S
 
 def checked_documents(documents: DataFrame) -> DataFrame:
     """Add ``status`` (ok, malformed, not_array, not_objects) and ``records`` (enriched JSON texts)."""
-    v = J.parse_one(F.col("body"))
-    staged = documents.withColumn("_v", v).withColumn("_elements", F.col("_v").try_cast("array<variant>"))
+    staged = J.with_parsed(documents, "body", "_v").withColumn("_elements", F.col("_v").try_cast("array<variant>"))
     all_objects = F.forall(F.col("_elements"), lambda e: E.as_map(e).isNotNull())
     status = (
         F.when(F.col("_v").isNull(), "malformed")

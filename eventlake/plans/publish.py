@@ -20,7 +20,7 @@ def requested_records(requests: DataFrame) -> DataFrame:
     """
     parsed = requests.select(
         "request_id",
-        F.try_variant_get(J.parse_one(F.col("body")), "$.records", "array<variant>").alias("_values"),
+        F.expr(f"try_variant_get({J.parse_one('body')}, '$.records', 'array<variant>')").alias("_values"),
         F.from_json(F.col("body"), "records array<string>")["records"].alias("_texts"),
     )
     exploded = parsed.select(
@@ -28,11 +28,11 @@ def requested_records(requests: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip(F.col("_values").alias("v"), F.col("_texts").alias("t"))).alias("position", "z"),
     )
     element = F.col("z.v")
-    kind = J.kind(element)
+    kind = F.expr(J.kind("z.v"))
     data = F.when(kind.isin("object", "array") & F.col("z.t").isNotNull(), F.col("z.t")).otherwise(
         F.to_json(element)
     )
-    key = P.key_or_default(J.as_text(J.field(element, "event_type")))
+    key = P.key_or_default(F.expr(J.as_text(J.field("z.v", "event_type"))))
     rows = exploded.select(
         "request_id",
         F.col("position").cast("int").alias("position"),

@@ -58,9 +58,9 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     lines = raw_lines(S.raw_objects(spark, tables_dir))
     parsed = lines.select(
-        "object_key", F.explode(F.map_entries(J.parse_one(F.col("line")).try_cast("map<string,variant>"))).alias("f")
+        "object_key", F.expr(f"explode(map_entries(try_cast({J.parse_one('line')} AS MAP<STRING, VARIANT>))) AS f")
     )
-    typed = parsed.select("object_key", F.col("f.key").alias("field"), J.kind(F.col("f.value")).alias("kind"))
+    typed = parsed.select("object_key", F.col("f.key").alias("field"), F.expr(J.kind("f.value")).alias("kind"))
     return typed.groupBy("field", "kind").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("object_key").alias("objects")
     )
@@ -86,7 +86,7 @@ def catalog_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened, lower-cased event field names against the catalog's event columns, both ways."""
     configure(spark)
     lines = raw_lines(S.raw_objects(spark, tables_dir))
-    names = lines.select(F.explode(flattened_names(J.parse_one(F.col("line")))).alias("name"))
+    names = lines.select(F.explode(flattened_names(F.expr(J.parse_one("line")))).alias("name"))
     seen = names.groupBy("name").agg(F.count(F.lit(1)).alias("events"))
     catalog = (
         S.catalog_columns(spark, tables_dir)

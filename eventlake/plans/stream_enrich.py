@@ -22,19 +22,17 @@ def enrich_records(records: DataFrame, run: RunContext) -> DataFrame:
     Adds ``out_key`` (the partition key or ``default``), ``data`` (JSON text), ``processed_at``
     and ``value_squared``.
     """
-    processed_at = D.iso_text(F.lit(run.clock_text).cast("timestamp"))
-    text = X.utf8_text(F.col("data"))
-    record = E.as_map(J.parse_one(text))
-    enriched = E.stamp_and_square(record, processed_at)
-    staged = records.withColumn("_record", enriched)
+    processed_at = F.expr(D.iso_text(f"TIMESTAMP {J.lit(run.clock_text)}"))
+    parsed = J.with_parsed(records.withColumn("_text", X.utf8_text(F.col("data"))), "_text", "_event")
+    staged = E.with_enriched(parsed.withColumn("_record", E.as_map(F.col("_event"))), "_record", processed_at)
     return staged.select(
         "shard_id",
         "sequence_number",
         "arrival_ts",
         P.key_or_default(F.col("partition_key")).alias("out_key"),
         F.to_json(F.col("_record")).alias("data"),
-        J.as_text(F.try_element_at(F.col("_record"), F.lit("processed_at"))).alias("processed_at"),
-        J.as_type(F.try_element_at(F.col("_record"), F.lit("value_squared")), "double").alias("value_squared"),
+        F.expr(J.as_text("try_element_at(_record, 'processed_at')")).alias("processed_at"),
+        F.expr(J.as_type("try_element_at(_record, 'value_squared')", "double")).alias("value_squared"),
     )
 
 

@@ -71,7 +71,7 @@ def dedupe_stream_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _raw_with_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_records(spark, tables_dir)
-    return raw.withColumn("event_id", integer_field(F.col("event"), "event_id")).where(F.col("event_id").isNotNull())
+    return raw.withColumn("event_id", integer_field("event", "event_id")).where(F.col("event_id").isNotNull())
 
 
 def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +169,8 @@ LAG_BUCKETS = [("lt_10s", 10.0), ("10s_1h", 3600.0), ("1h_1d", 86400.0), ("1d_7d
 
 def _lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_records(spark, tables_dir)
-    ts = J.as_text(J.field(F.col("event"), "timestamp"))
-    timed = raw.withColumn("event_time", D.event_time(ts)).where(F.col("event_time").isNotNull())
+    ts = J.as_text(J.field("event", "timestamp"))
+    timed = raw.withColumn("event_time", F.expr(D.event_time(ts))).where(F.col("event_time").isNotNull())
     lag = (F.unix_micros("arrival_ts") - F.unix_micros("event_time")) / F.lit(1e6)
     return timed.withColumn("lag", lag)
 
@@ -197,7 +197,7 @@ def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exact spelling of a text event_type with its canonical form and volume."""
     raw = raw_records(spark, tables_dir)
-    value = J.as_text(J.field(F.col("event"), "event_type"))
+    value = F.expr(J.as_text(J.field("event", "event_type")))
     counts = raw.select(value.alias("raw_value")).where(F.col("raw_value").isNotNull()).groupBy("raw_value").count()
     canonical = F.lower(X.strip(F.col("raw_value")))
     return counts.select(
@@ -211,15 +211,12 @@ def event_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def timestamp_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forms of the timestamp producers send, and how many give a real leading date."""
     raw = raw_records(spark, tables_dir)
-    ts = J.field(F.col("event"), "timestamp")
-    kind = J.kind(ts)
-    text = J.as_text(ts)
-    form = D.timestamp_form(text, kind == "null", kind.isin("integer", "number"))
-    leading = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    )
+    kinds = J.with_kinds(raw.select("event"), {"ts": J.field("event", "timestamp")})
+    text = "CASE WHEN ts__kind = 'string' THEN cast(ts AS STRING) END"
+    form = F.expr(D.timestamp_form(text, "ts__kind"))
+    leading = F.expr(D.starts_with_date(text))
     return (
-        raw.select(form.alias("form"), leading.isNotNull().alias("has_date"))
+        kinds.select(form.alias("form"), leading.isNotNull().alias("has_date"))
         .groupBy("form")
         .agg(F.count(F.lit(1)).alias("records"), F.count_if("has_date").alias("with_date"))
     )
