@@ -116,7 +116,8 @@ def test_written_table_reads_back_exactly(spark, odd):
     lake_dir, schema = lake.build_curated_table(spark, odd)
     table = L.read_curated(spark, f"{lake_dir}/curated", schema).select(*schema.names)
     computed = raw_zone.curated_objects(spark, odd).select(*schema.names)
-    assert table.exceptAll(computed).count() == 0 and computed.exceptAll(table).count() == 0
+    rows = lambda df: collections.Counter(tuple(map(repr, r)) for r in df.collect())
+    assert rows(table) == rows(computed)
     # empty event types survive the partition folder round trip
     assert table.where(F.col("event_type") == "").count() == computed.where(F.col("event_type") == "").count()
 
