@@ -241,3 +241,42 @@ def ingest_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(raw & ~F.col("valid")).alias("quarantined"),
         F.count_if(raw & F.col("valid") & F.col("event_date").isNotNull()).alias("dated"),
     )
+
+
+# DuckDB SQL stating the same results over the input tables, for the reports that need no JSON rules.
+
+DISTINCT_STREAM_RECORDS_SQL = """
+SELECT DISTINCT sequence_number, shard_id, partition_key, arrival_ts, data FROM stream_records
+"""
+
+SHARD_LOAD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stream_records),
+per AS (
+  SELECT shard_id, CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date, count(*) AS records,
+         CAST(sum(octet_length(data)) AS BIGINT) AS bytes, count(DISTINCT partition_key) AS partition_keys,
+         min(sequence_number) AS first_sequence, max(sequence_number) AS last_sequence
+  FROM r GROUP BY ALL)
+SELECT *, records / sum(records) OVER (PARTITION BY arrival_date) AS share FROM per
+"""
+
+TOP_PARTITION_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stream_records),
+k AS (SELECT partition_key, count(*) AS records FROM r WHERE partition_key IS NOT NULL GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, partition_key) AS INT) AS rank, partition_key, records,
+       records / (SELECT count(*) FROM r) AS share
+FROM k ORDER BY records DESC, partition_key LIMIT 10
+"""
+
+FIRST_STREAM_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stream_records ORDER BY shard_id, sequence_number LIMIT 100)
+SELECT CAST(row_number() OVER (ORDER BY shard_id, sequence_number) AS INT) AS ordinal,
+       shard_id, sequence_number, partition_key, arrival_ts, data
+FROM r
+"""
+
+SHARD_PROGRESS_SQL = """
+WITH r AS (SELECT DISTINCT shard_id, sequence_number, arrival_ts FROM stream_records)
+SELECT shard_id, count(*) AS records, min(sequence_number) AS first_sequence, max(sequence_number) AS last_sequence,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM r GROUP BY shard_id
+"""
