@@ -40,8 +40,7 @@ def _flat_entries(v: str) -> str:
         "x -> named_struct('name', lower(concat(e.key, '_', x.key)), 'value', x.value, 'nested', true))"
     )
     single = "array(named_struct('name', lower(e.key), 'value', e.value, 'nested', false))"
-    expand = f"CASE WHEN try_cast(e.value AS MAP<STRING, VARIANT>) IS NOT NULL THEN {members} ELSE {single} END"
-    return f"flatten(transform(map_entries(try_cast({v} AS MAP<STRING, VARIANT>)), e -> {expand}))"
+    return f"flatten(transform(map_entries(try_cast({v} AS MAP<STRING, VARIANT>)), e -> coalesce({members}, {single})))"
 
 
 def explode_object_events(objects: DataFrame, events: str = "events", texts: str = "texts") -> DataFrame:
@@ -61,7 +60,8 @@ def explode_object_events(objects: DataFrame, events: str = "events", texts: str
     inside = f"exists(_flat, es -> array_size(array_distinct({names})) < array_size({names}))"
     nested = "flatten(transform(_flat, es -> transform(filter(es, x -> x.nested), x -> x.name)))"
     plain = "flatten(transform(_flat, es -> transform(filter(es, x -> NOT x.nested), x -> x.name)))"
-    collision = f"coalesce(({inside}) OR arrays_overlap({nested}, {plain}), {inside}, false)"
+    across = f"CASE WHEN size(_flat) > 1 THEN arrays_overlap({nested}, {plain}) ELSE false END"
+    collision = f"coalesce(({inside}) OR {across}, {inside}, false)"
     staged = objects.withColumn("_flat", F.expr(flat)).withColumn("collision", F.expr(collision))
     keep = [c for c in objects.columns if c not in (events, texts)]
     maps = (

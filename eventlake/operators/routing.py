@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.functions import text as X
+from eventlake.operators.parallel import by_key
 
 REQUIRED_KEYS = ("event_type", "timestamp")
 
@@ -89,7 +90,7 @@ def route_stream_records(records: DataFrame) -> DataFrame:
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per ``(shard_id, sequence_number)``: replayed reads repeat whole rows."""
-    return records.dropDuplicates(["shard_id", "sequence_number"])
+    return by_key(records, "shard_id", "sequence_number").dropDuplicates(["shard_id", "sequence_number"])
 
 
 def explode_pushed_batches(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -98,7 +99,7 @@ def explode_pushed_batches(batches: DataFrame, keep_empty: bool = False) -> Data
     A batch delivered again repeats the whole row and is taken once; a null or empty
     ``records`` gives no rows, or one row with a null ``position`` when ``keep_empty``.
     """
-    distinct = batches.dropDuplicates(["batch_id"])
+    distinct = by_key(batches, "batch_id").dropDuplicates(["batch_id"])
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return distinct.select(
         "batch_id", "delivered_at", explode("records").alias("position", "record")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import curation as U
+from eventlake.operators.parallel import spread
 from eventlake.plans.common import dated, events_schema, routed_records, validated_stream_events
 from eventlake.plans.event_analytics import count_events_per_type_day
 from eventlake.session import RunContext, configure, workspace
@@ -69,7 +70,7 @@ def events_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_objects(objects: DataFrame) -> DataFrame:
     """Events of raw objects, flattened and validated, with ``object_key`` and ``written_at``."""
-    return U.curate_objects(objects.select("object_key", "written_at", "body"))
+    return U.curate_objects(spread(objects.select("object_key", "written_at", "body")))
 
 
 def curate_into(validated: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import publishing as P
+from eventlake.operators.parallel import spread
 from eventlake.session import configure, workspace
 from eventlake.sources import tables as S
 
@@ -18,7 +19,7 @@ def requested_records(requests: DataFrame) -> DataFrame:
     ``data`` is the element's JSON text as the JSON reader writes it back (key order and number
     spelling of the request kept, no extra white space); the parsed value gives the key.
     """
-    parsed = requests.select(
+    parsed = spread(requests).select(
         "request_id",
         F.expr(f"try_variant_get({J.parse_one('body')}, '$.records', 'array<variant>')").alias("_values"),
         F.from_json(F.col("body"), "records array<string>")["records"].alias("_texts"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import curation as U
+from eventlake.operators.parallel import spread
 from eventlake.plans.common import EVENTS_DATABASE, EVENTS_TABLE, events_schema
 from eventlake.plans.lake import validated_objects
 from eventlake.session import RunContext, configure, workspace
@@ -19,7 +20,7 @@ COMPACT_FILE_BYTES = "256m"
 
 def raw_lines(objects: DataFrame) -> DataFrame:
     """Non-blank body lines with ``object_key``, ``written_at``, ``type_dir`` and ``line``."""
-    lines = objects.select(
+    lines = spread(objects).select(
         "object_key", "written_at", F.explode(F.split(F.col("body"), "\n")).alias("line")
     ).where(F.regexp_like(F.col("line"), F.lit(r"\S")))
     return lines.withColumn("type_dir", F.substring_index(F.col("object_key"), "/", 1))
@@ -147,7 +148,7 @@ def raw_zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     configure(spark)
     objects = S.raw_objects(spark, tables_dir)
-    per_object = U.objects_from_bodies(objects.select("object_key", "written_at", "body"))
+    per_object = U.objects_from_bodies(spread(objects.select("object_key", "written_at", "body")))
     validated = U.validate_events(U.explode_object_events(per_object))
     events = validated.groupBy(F.to_date("written_at").alias("written_date")).agg(
         F.count(F.lit(1)).alias("events"),
