@@ -7,7 +7,7 @@ Subpackages:
 * ``operators`` -- DataFrame-to-DataFrame steps: routing, curation, cleansing, enrichment,
   publishing, de-duplication and reporting.
 * ``sinks``     -- idempotent writers for the raw zone, dead letters, curated tables and stores.
-* ``streaming`` -- Structured Streaming drivers for the same operators.
+* ``streaming`` -- Structured Streaming jobs over the same operators.
 * ``plans``     -- end-to-end jobs, one function per query, taking ``(spark, tables_dir)``.
 """
 

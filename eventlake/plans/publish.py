@@ -14,7 +14,7 @@ from eventlake.sources import tables as S
 
 
 def requested_records(requests: DataFrame) -> DataFrame:
-    """One row per element of each request's ``records`` array, with key, data, size and verdict.
+    """One row per element of each request's ``records`` array, with key, data, size and outcome.
 
     ``data`` is the element's JSON text as the JSON reader writes it back (key order and number
     spelling of the request kept, no extra white space); the parsed value gives the key.

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers for the event lake.
+"""Structured Streaming jobs for the event lake.
 
 Each job reads a file stream with a checkpoint, applies the same operators as the batch jobs,
 and writes every micro-batch idempotently: outputs are keyed by the micro-batch id and
