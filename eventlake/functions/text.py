@@ -12,8 +12,8 @@ def normalize_name(raw: Column) -> Column:
 
 
 def strip(raw: Column) -> Column:
-    """Remove leading and trailing white space of any kind (tabs and newlines too)."""
-    return F.regexp_replace(raw, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (tabs, newlines, Unicode spaces)."""
+    return F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
 
 
 def swap_extension(key: Column, extension: str = ".parquet") -> Column:
