@@ -25,8 +25,10 @@ def ingest_batches(batches: DataFrame, lake: str) -> DataFrame:
     routed = routed_pushed_records(batches).withColumn(L.LOAD, day_load("delivered_at"))
     cached = routed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        L.write_raw_zone(cached.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD))
-        L.write_dead_letters(cached, f"{lake}/dead_letters", F.col(L.LOAD))
+        L.write_concurrently(
+            lambda: L.write_raw_zone(cached.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD)),
+            lambda: L.write_dead_letters(cached, f"{lake}/dead_letters", F.col(L.LOAD)),
+        )
     finally:
         cached.unpersist()
     return batch_outcomes(batches)

@@ -40,13 +40,15 @@ def ingest_and_curate_stream(
     load = load if load is not None else day_load("arrival_ts")
     routed = routed_records(records).withColumn(L.LOAD, load).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        L.write_raw_zone(routed.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD))
-        L.write_dead_letters(routed, f"{lake}/dead_letters", F.col(L.LOAD))
         validated = validated_stream_events(routed)
         curated = U.conform(validated, schema, run, keep=(L.LOAD,))
-        L.write_curated(curated, f"{lake}/curated", F.col(L.LOAD))
         quarantined = U.quarantine_records(validated, run, keep=(L.LOAD,))
-        L.write_quarantine(quarantined, f"{lake}/quarantine", F.col(L.LOAD))
+        L.write_concurrently(
+            lambda: L.write_raw_zone(routed.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD)),
+            lambda: L.write_dead_letters(routed, f"{lake}/dead_letters", F.col(L.LOAD)),
+            lambda: L.write_curated(curated, f"{lake}/curated", F.col(L.LOAD)),
+            lambda: L.write_quarantine(quarantined, f"{lake}/quarantine", F.col(L.LOAD)),
+        )
     finally:
         routed.unpersist()
 
@@ -76,8 +78,10 @@ def validated_objects(objects: DataFrame) -> DataFrame:
 def curate_into(validated: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:
     """Write valid events to the curated table and the rest to quarantine, by written day."""
     v = validated.withColumn(L.LOAD, day_load("written_at"))
-    L.write_curated(U.conform(v, schema, run, keep=(L.LOAD,)), f"{lake}/curated", F.col(L.LOAD))
-    L.write_quarantine(U.quarantine_records(v, run, keep=(L.LOAD,)), f"{lake}/quarantine", F.col(L.LOAD))
+    L.write_concurrently(
+        lambda: L.write_curated(U.conform(v, schema, run, keep=(L.LOAD,)), f"{lake}/curated", F.col(L.LOAD)),
+        lambda: L.write_quarantine(U.quarantine_records(v, run, keep=(L.LOAD,)), f"{lake}/quarantine", F.col(L.LOAD)),
+    )
 
 
 def build_curated_table(spark: SparkSession, tables_dir: str) -> tuple[str, C.TableSchema]:

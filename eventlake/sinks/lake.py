@@ -119,3 +119,16 @@ def read_text_zone(spark: SparkSession, path: str, partition: str) -> DataFrame:
     )
     df = spark.read.schema(schema).option("lineSep", "\n").text(path)
     return df.withColumn(partition, decode_dir(F.col(partition)))
+
+
+def write_concurrently(*writes) -> None:
+    """Run independent writes of the same (persisted) data as concurrent Spark jobs.
+
+    Each write ends with a commit on the driver; running them side by side overlaps those
+    commits and lets the scheduler fill idle cores. The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
