@@ -1,7 +1,10 @@
 """Analytics over curated stream events: daily counts, users, values, pages and rollups.
 
 Curated stream events are the raw-routed stream records, each curated as an object of its
-own into the catalog's event columns (see ``plans.common.curated_stream_events``).
+own into the catalog's event columns (see ``plans.common.curated_stream_events``). Each report
+``X`` has an ``X_of(curated)`` form over any DataFrame of curated events, such as the curated
+table read back with ``sinks.lake.read_curated``, so a large lake is parsed once and reported
+on many times.
 Aggregations use partial (map-side) aggregation, so a very heavy user or event type adds
 rows to combine, not a hot task.
 """
@@ -26,25 +29,35 @@ def count_events_per_type_day(curated: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_active_users_of(curated: DataFrame) -> DataFrame:
     """Events and distinct users per event type and event day."""
-    events = dated(curated_stream_events(spark, tables_dir))
+    events = dated(curated)
     return events.groupBy(*TYPE_DAY).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
     )
 
 
-def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per event type and event day."""
+    return daily_active_users_of(curated_stream_events(spark, tables_dir))
+
+
+def approx_daily_active_users_of(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact events and HyperLogLog++ distinct users per event day (about 1% standard error)."""
-    events = dated(curated_stream_events(spark, tables_dir))
+    events = dated(curated)
     return events.groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users")
     )
 
 
-def value_stats_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Exact events and HyperLogLog++ distinct users per event day (about 1% standard error)."""
+    return approx_daily_active_users_of(curated_stream_events(spark, tables_dir), rsd=rsd)
+
+
+def value_stats_per_type_day_of(curated: DataFrame) -> DataFrame:
     """Count, sum, min, max and mean of the numeric value per event type and day."""
-    events = dated(curated_stream_events(spark, tables_dir))
+    events = dated(curated)
     return events.groupBy(*TYPE_DAY).agg(
         F.count(F.lit(1)).alias("events"),
         F.count("value").alias("values"),
@@ -55,28 +68,46 @@ def value_stats_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def value_stats_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, sum, min, max and mean of the numeric value per event type and day."""
+    return value_stats_per_type_day_of(curated_stream_events(spark, tables_dir))
+
+
+def approx_value_quantiles_of(curated: DataFrame) -> DataFrame:
     """Per event type: exact count of values and p50, p90, p99 within 1% relative error."""
-    events = curated_stream_events(spark, tables_dir)
+    events = curated
     q = sketches.quantiles(events, ["event_type"], "value", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return q.select("event_type", F.col("count").alias("values"), "p50", "p90", "p99")
 
 
-def top_pages_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type: exact count of values and p50, p90, p99 within 1% relative error."""
+    return approx_value_quantiles_of(curated_stream_events(spark, tables_dir))
+
+
+def top_pages_per_day_of(curated: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most visited pages per event day, ties by page text.
 
     Pages are counted per day first, so the ranking window only sees one row per page and day.
     """
-    events = dated(curated_stream_events(spark, tables_dir)).where(F.col("page").isNotNull())
+    events = dated(curated).where(F.col("page").isNotNull())
     per_page = events.groupBy(*DAY, "page").agg(F.count(F.lit(1)).alias("events"))
     order = Window.partitionBy(*DAY).orderBy(F.col("events").desc(), F.col("page").asc())
     ranked = per_page.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
     return ranked.select(*DAY, "rank", "page", "events")
 
 
-def events_by_country_os_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_pages_per_day(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` most visited pages per event day, ties by page text.
+
+    Pages are counted per day first, so the ranking window only sees one row per page and day.
+    """
+    return top_pages_per_day_of(curated_stream_events(spark, tables_dir), n=n)
+
+
+def events_by_country_os_rollup_of(curated: DataFrame) -> DataFrame:
     """Events and distinct users by (country, OS), by country, and overall."""
-    events = curated_stream_events(spark, tables_dir)
+    events = curated
     rolled = events.rollup("geo_country", "device_os").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
@@ -86,9 +117,14 @@ def events_by_country_os_rollup(spark: SparkSession, tables_dir: str) -> DataFra
     return rolled.select(level.alias("level"), "geo_country", "device_os", "events", "users")
 
 
-def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_by_country_os_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users by (country, OS), by country, and overall."""
+    return events_by_country_os_rollup_of(curated_stream_events(spark, tables_dir))
+
+
+def user_daily_activity_of(curated: DataFrame) -> DataFrame:
     """Per user and event day: events, distinct event types and the value sum."""
-    events = dated(curated_stream_events(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    events = dated(curated).where(F.col("user_id").isNotNull())
     return events.groupBy("user_id", *DAY).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("event_type").alias("event_types"),
@@ -96,9 +132,14 @@ def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def user_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and event day: events, distinct event types and the value sum."""
+    return user_daily_activity_of(curated_stream_events(spark, tables_dir))
+
+
+def user_first_last_seen_of(curated: DataFrame) -> DataFrame:
     """Per user: first and last event day, events and active days."""
-    events = dated(curated_stream_events(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    events = dated(curated).where(F.col("user_id").isNotNull())
     with_date = events.withColumn("event_date", make_date())
     return with_date.groupBy("user_id").agg(
         F.min("event_date").alias("first_date"),
@@ -108,9 +149,14 @@ def user_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: first and last event day, events and active days."""
+    return user_first_last_seen_of(curated_stream_events(spark, tables_dir))
+
+
+def daily_type_pivot_of(curated: DataFrame) -> DataFrame:
     """One row per event day, a count column per known event type, ``other`` and ``total``."""
-    events = dated(curated_stream_events(spark, tables_dir))
+    events = dated(curated)
     known = F.col("event_type").isin(*KNOWN_EVENT_TYPES)
     counts = [F.count_if(F.col("event_type") == t).alias(t) for t in KNOWN_EVENT_TYPES]
     return events.groupBy(*DAY).agg(
@@ -120,6 +166,11 @@ def daily_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event day, a count column per known event type, ``other`` and ``total``."""
+    return daily_type_pivot_of(curated_stream_events(spark, tables_dir))
+
+
 def late_partition_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions (type and day) that received events after their day closed (UTC arrival date)."""
     events = dated(curated_stream_events(spark, tables_dir, keep=("arrival_ts",)))
