@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import sketches
+from eventlake.operators.ranking import top_n_per_group
 from eventlake.plans.common import curated_stream_events, dated, make_date
 
 DAY = ("year", "month", "day")
@@ -88,12 +89,13 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_pages_per_day_of(curated: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most visited pages per event day, ties by page text.
 
-    Pages are counted per day first, so the ranking window only sees one row per page and day.
+    Pages are counted per day first; the ranking is a salted two-level top-n, so a day with
+    very many distinct pages is never sorted in one task.
     """
     events = dated(curated).where(F.col("page").isNotNull())
     per_page = events.groupBy(*DAY, "page").agg(F.count(F.lit(1)).alias("events"))
-    order = Window.partitionBy(*DAY).orderBy(F.col("events").desc(), F.col("page").asc())
-    ranked = per_page.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    order = [F.col("events").desc(), F.col("page").asc()]
+    ranked = top_n_per_group(per_page, list(DAY), order, n, F.xxhash64("page"))
     return ranked.select(*DAY, "rank", "page", "events")
 
 

@@ -15,6 +15,7 @@ from eventlake.functions import text as X
 from eventlake.operators import curation as U
 from eventlake.operators import routing as R
 from eventlake.operators import sketches
+from eventlake.operators.ranking import top_n_per_group
 from eventlake.plans.common import integer_field, raw_records, routed_stream_records
 from eventlake.sources import tables as S
 
@@ -45,8 +46,8 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_dead_letters(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = SAMPLE_SEED) -> DataFrame:
     """Up to ``k`` dead letters per reason, drawn at random (a seeded hash orders the records).
 
-    A first ranking inside ``(reason, salt)`` groups keeps at most ``k`` rows per salt, so no
-    task ever sorts a whole reason, however many records one reason has.
+    The draw is a salted two-level top-k, so no task ever sorts a whole reason, however many
+    records one reason has.
     """
     letters = routed_stream_records(spark, tables_dir).where(F.col("route").isin("invalid", "error"))
     keyed = letters.select(
@@ -56,11 +57,9 @@ def sample_dead_letters(spark: SparkSession, tables_dir: str, k: int = 5, seed:
         "sequence_number",
         "payload",
         F.xxhash64("shard_id", "sequence_number", F.lit(seed)).alias("_draw"),
-    ).withColumn("_salt", F.pmod(F.col("_draw"), F.lit(SAMPLE_SALTS)))
-    first = Window.partitionBy("reason", "_salt").orderBy("_draw", "shard_id", "sequence_number")
-    local = keyed.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
-    final = Window.partitionBy("reason").orderBy("_draw", "shard_id", "sequence_number")
-    picked = local.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= k)
+    )
+    order = [F.col("_draw"), F.col("shard_id"), F.col("sequence_number")]
+    picked = top_n_per_group(keyed, ["reason"], order, k, F.col("_draw"), SAMPLE_SALTS)
     return picked.select("reason", "route", "shard_id", "sequence_number", "payload")
 
 
