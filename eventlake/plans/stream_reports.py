@@ -279,3 +279,25 @@ SELECT shard_id, count(*) AS records, min(sequence_number) AS first_sequence, ma
        min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
 FROM r GROUP BY shard_id
 """
+
+
+def payload_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload sizes of raw-routed stream records per event type folder.
+
+    For sizing the output stream and finding producers that send oversized events: records,
+    total and largest payload bytes, p50 and p99 bytes (within 1% relative error), and how
+    many payloads exceed the output stream's record limit.
+    """
+    from eventlake.operators.publishing import MAX_RECORD_BYTES
+
+    raw = raw_records(spark, tables_dir).select("type_dir", F.octet_length("data").cast("double").alias("bytes"))
+    totals = raw.groupBy("type_dir").agg(
+        F.sum("bytes").cast("long").alias("total_bytes"),
+        F.max("bytes").cast("long").alias("max_bytes"),
+        F.count_if(F.col("bytes") > MAX_RECORD_BYTES).alias("over_limit"),
+    )
+    q = sketches.quantiles(raw, ["type_dir"], "bytes", {"p50_bytes": 0.5, "p99_bytes": 0.99})
+    joined = q.join(totals, "type_dir")
+    return joined.select(
+        "type_dir", F.col("count").alias("records"), "total_bytes", "max_bytes", "p50_bytes", "p99_bytes", "over_limit"
+    )

@@ -162,3 +162,18 @@ def test_ingest_outcomes_hourly(spark, odd, records):
         expected[hour][route] += 1
     got = {_ts(r.hour): (r.received, r.raw, r.invalid, r.error) for r in SR.ingest_outcomes_hourly(spark, odd).collect()}
     assert got == {h: (sum(c.values()), c["raw"], c["invalid"], c["error"]) for h, c in expected.items()}
+
+
+def test_payload_size_report(spark, odd, records):
+    sizes = collections.defaultdict(list)
+    for r, route, _, e in records:
+        if route == "raw":
+            sizes[B.route(r.data)[2]].append(len(r.data))
+    got = {r.type_dir: r for r in SR.payload_size_report(spark, odd).collect()}
+    assert set(got) == set(sizes)
+    for key, values in sizes.items():
+        g = got[key]
+        ordered = sorted(values)
+        p99 = ordered[max(0, -(-99 * len(ordered) // 100) - 1)]
+        assert (g.records, g.total_bytes, g.max_bytes, g.over_limit) == (len(values), sum(values), max(values), 0)
+        assert abs(g.p99_bytes - p99) <= 0.01 * p99
