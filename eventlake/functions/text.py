@@ -28,5 +28,13 @@ def utf8_text(data: Column) -> Column:
 
 
 def base64_bytes(text: Column) -> Column:
-    """Decode base64 text; padding is optional and line breaks are ignored. ``NULL`` when invalid."""
-    return F.try_to_binary(text, F.lit("base64"))
+    """Decode base64 text; ``NULL`` when invalid.
+
+    Line breaks are ignored and padding is optional; any other character outside the base64
+    alphabet (spaces and tabs included) makes the text invalid.
+    """
+    joined = F.regexp_replace(text, r"[\r\n]", "")
+    bare = F.regexp_replace(joined, "=+$", "")
+    well_formed = joined.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(bare) % 4 != 1)
+    padded = F.concat(bare, F.repeat(F.lit("="), (F.lit(4) - F.length(bare) % 4) % 4))
+    return F.when(well_formed, F.try_to_binary(padded, F.lit("base64")))

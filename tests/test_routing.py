@@ -80,7 +80,10 @@ def test_pushed_batches_base64_and_positions(spark, odd):
 def test_base64_rules(spark):
     good = base64.b64encode(b'{"event_type":"a","timestamp":"t"}').decode()
     # Made-up deliveries: unpadded, with line breaks, with a stray character, undecodable.
-    texts = [good.rstrip("="), good[:8] + "\n" + good[8:], good[:5] + "*" + good[5:], "!!!", "/w=="]
+    texts = [
+        good.rstrip("="), good[:8] + "\n" + good[8:], good[:5] + "*" + good[5:], "!!!", "/w==",
+        good[:8] + " " + good[8:], good + "\r\n",
+    ]
     batch = [(1, None, [(str(i), (t, "k", str(i), None)) for i, t in enumerate(texts)])]
     schema = (
         "batch_id BIGINT, delivered_at TIMESTAMP, records ARRAY<STRUCT<event_id: STRING, stream: "
@@ -93,6 +96,8 @@ def test_base64_rules(spark):
         ("error", "base64"),
         ("error", "base64"),
         ("error", "encoding"),
+        ("error", "base64"),
+        ("raw", None),
     ]
 
 
