@@ -47,6 +47,7 @@ def test_flatten_one_level_and_collisions(spark):
 
 
 def test_validity_and_date_rules(spark):
+    # Events made up for the test.
     bodies = [
         '{"event_type":"a","timestamp":null}',
         '{"timestamp":"2024-01-01"}',
@@ -65,6 +66,7 @@ def test_validity_and_date_rules(spark):
 
 def test_conversions(spark, small):
     schema = _schema(spark, small)
+    # Events made up for the test, covering each conversion rule.
     bodies = [
         '{"event_type":"a","timestamp":"t","event_id":"12","user_id":true,"value":"4.5","props":{"k":3.0},'
         '"geo":{"country":7},"tags":["x","y"],"page":null}',

@@ -43,12 +43,14 @@ def test_processed_at_keeps_microseconds(spark):
 
 
 def test_flag_enriched_keeps_other_keys(spark):
+    # A record made up for the test.
     df = spark.createDataFrame([('{"enriched":false,"z":null,"n":1.50}',)], "t STRING")
     out = df.select(F.to_json(E.flag_enriched(F.parse_json("t").try_cast("map<string,variant>"))).alias("j"))
     assert json.loads(out.first().j) == {"enriched": True, "z": None, "n": 1.5}
 
 
 def test_document_status(spark):
+    # Documents made up for the test, one per status.
     docs = [
         ("a", '[{"x":1},{"x":2,"x":3}]'), ("b", "[]"), ("c", '{"x":1}'), ("d", '[{"x":1}, 2]'), ("e", '[{"x":1}'),
     ]
@@ -60,6 +62,7 @@ def test_document_status(spark):
 
 
 def test_publish_keys_and_rejects(spark):
+    # Publish requests made up for the test; one record is just over the stream's size limit.
     big = "y" * 1_048_600
     body = json.dumps({"records": [{"event_type": "view"}, {}, {"event_type": ""}, {"event_type": 5}, {"event_type": "v", "b": big}]})
     df = spark.createDataFrame([(1, None, body), (2, None, '{"records": {}}'), (3, None, "{}")], "request_id BIGINT, received_at TIMESTAMP, body STRING")

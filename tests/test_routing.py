@@ -106,6 +106,7 @@ def test_batch_outcomes_cover_empty_and_repeated_batches(spark):
         "batch_id BIGINT, delivered_at TIMESTAMP, records ARRAY<STRUCT<event_id: STRING, stream: "
         "STRUCT<data: STRING, partition_key: STRING, sequence_number: STRING, arrival_ts: TIMESTAMP>>>"
     )
+    # Deliveries made up for the test: a repeated batch, a null and an empty record list.
     ok = base64.b64encode(b'{"event_type":"a","timestamp":"t"}').decode()
     bad = base64.b64encode(b"{}").decode()
     one = [("1", (ok, "k", "1", None)), ("2", (bad, "k", "2", None))]
