@@ -10,10 +10,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions import json as J
 from eventlake.operators import curation as U
 from eventlake.operators.parallel import spread
-from eventlake.plans.common import dated, events_schema, routed_records, validated_stream_events
+from eventlake.plans.common import events_schema, routed_records, validated_stream_events
 from eventlake.plans.event_analytics import count_events_per_type_day
 from eventlake.session import RunContext, configure, workspace
 from eventlake.sinks import lake as L
