@@ -135,28 +135,13 @@ def curate_objects(objects: DataFrame, body: str = "body") -> DataFrame:
     return validate_events(explode_object_events(objects_from_bodies(objects, body)))
 
 
-def flatten_single_events(df: DataFrame, event: str = "event", text: str = "payload") -> DataFrame:
-    """Flatten rows holding one event each, every event an object of its own.
+def curate_single_events(df: DataFrame, event: str = "event", text: str = "payload") -> DataFrame:
+    """Rows holding one parsed event each (stream records) to validated event rows.
 
-    Same rules as ``explode_object_events`` for one-event objects, without building arrays of
-    events: adds ``event_index`` (0), ``_source_text``, ``collision`` and ``fields``.
+    They go through the same per-object explode as multi-event objects: the flattened map is
+    then a generator output, so filters on validity never rebuild it.
     """
-    names = "transform(_flat, x -> x.name)"
-    collision = f"coalesce(array_size(array_distinct({names})) < array_size({names}), false)"
-    fields = "CASE WHEN NOT collision THEN map_from_entries(transform(_flat, x -> struct(x.name, x.value))) END"
-    return (
-        df.withColumn("_flat", F.expr(_flat_entries(f"`{event}`")))
-        .withColumn("collision", F.expr(collision))
-        .withColumn("fields", F.expr(fields))
-        .withColumn("event_index", F.lit(0))
-        .withColumn("_source_text", F.col(text))
-        .drop("_flat")
-    )
-
-
-def curate_single_events(df: DataFrame, event: str = "event", text: str = "payload") -> DataFrame:
-    """Rows holding one parsed event each (stream records) to validated event rows."""
-    return validate_events(flatten_single_events(df, event, text))
+    return validate_events(explode_object_events(single_event_objects(df, event, text)))
 
 
 def _special(name: str) -> bool:
