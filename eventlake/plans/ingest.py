@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ def ingest_batches(batches: DataFrame, lake: str) -> DataFrame:
     Output is keyed by delivery day, so a redelivered batch or a rerun replaces rather than adds.
     """
     routed = routed_pushed_records(batches).withColumn(L.LOAD, day_load("delivered_at"))
-    cached = routed.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = L.cached(routed)
     try:
         L.write_concurrently(
             lambda: L.write_raw_zone(cached.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD)),

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +36,10 @@ def ingest_and_curate_stream(
     rerunning a day of records replaces that day's output.
     """
     load = load if load is not None else day_load("arrival_ts")
-    routed = routed_records(records).withColumn(L.LOAD, load).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = L.cached(routed_records(records).withColumn(L.LOAD, load))
+    validated = None
     try:
-        validated = validated_stream_events(routed)
+        validated = L.cached(validated_stream_events(routed))
         curated = U.conform(validated, schema, run, keep=(L.LOAD,))
         quarantined = U.quarantine_records(validated, run, keep=(L.LOAD,))
         L.write_concurrently(
@@ -50,6 +50,8 @@ def ingest_and_curate_stream(
         )
     finally:
         routed.unpersist()
+        if validated is not None:
+            validated.unpersist()
 
 
 def events_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def build_curated_table(spark: SparkSession, tables_dir: str) -> tuple[str, C.Ta
     configure(spark)
     lake = workspace(spark, "curated")
     schema = events_schema(spark, tables_dir)
-    validated = validated_objects(S.raw_objects(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = L.cached(validated_objects(S.raw_objects(spark, tables_dir)))
     try:
         curate_into(validated, schema, RunContext.from_session(spark), lake)
     finally:
@@ -155,7 +157,7 @@ def backfill(
     """
     chosen = objects.where(F.to_date("written_at").between(F.lit(first), F.lit(last)))
     validated = validated_objects(chosen)
-    cached = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = L.cached(validated)
     try:
         curate_into(cached, schema, run, lake)
     finally:

@@ -121,6 +121,19 @@ def read_text_zone(spark: SparkSession, path: str, partition: str) -> DataFrame:
     return df.withColumn(partition, decode_dir(F.col(partition)))
 
 
+def cached(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, then disk) and compute it once, before several writes read it.
+
+    Without the count, concurrent writes would each start computing the same rows. Lost
+    blocks are recomputed from lineage, so a lost executor costs time, not rows.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def write_concurrently(*writes) -> None:
     """Run independent writes of the same (persisted) data as concurrent Spark jobs.
 
