@@ -177,3 +177,48 @@ def test_payload_size_report(spark, odd, records):
         p99 = ordered[max(0, -(-99 * len(ordered) // 100) - 1)]
         assert (g.records, g.total_bytes, g.max_bytes, g.over_limit) == (len(values), sum(values), max(values), 0)
         assert abs(g.p99_bytes - p99) <= 0.01 * p99
+
+
+def _exact_quantile(values, p):
+    ordered = sorted(values)
+    return ordered[max(0, -(-int(p * 1000) * len(ordered) // 1000) - 1)]
+
+
+def test_lag_quantiles_within_bound(spark, odd, records):
+    lags = collections.defaultdict(list)
+    for r, route, _, e in records:
+        if route == "raw":
+            t = _event_time(e["timestamp"])
+            if t is not None:
+                arrival = r.arrival_ts if r.arrival_ts.tzinfo else r.arrival_ts.replace(tzinfo=UTC)
+                lags[r.shard_id].append((arrival - t).total_seconds())
+    got = {r.shard_id: r for r in SR.approx_arrival_lag_quantiles(spark, odd).collect()}
+    assert set(got) == set(lags)
+    for shard, values in lags.items():
+        assert got[shard].records == len(values)
+        for name, p in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            exact = _exact_quantile(values, p)
+            assert abs(got[shard][name] - exact) <= max(0.01 * abs(exact), 0.01), (shard, name)
+
+
+def test_value_quantiles_and_user_estimates(spark, odd):
+    from eventlake.plans import common, event_analytics as EA
+
+    curated = common.curated_stream_events(spark, odd)
+    values = collections.defaultdict(list)
+    for r in curated.select("event_type", "value").where("value IS NOT NULL").collect():
+        values[r.event_type].append(r.value)
+    got = {r.event_type: r for r in EA.approx_value_quantiles_of(curated).collect()}
+    assert set(got) == set(values)
+    for t, vs in values.items():
+        assert got[t]["values"] == len(vs)
+        for name, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            exact = _exact_quantile(vs, p)
+            assert abs(got[t][name] - exact) <= 0.01 * abs(exact) + 1e-9, (t, name)
+    exact_users = collections.defaultdict(set)
+    for r in common.dated(curated).select("year", "month", "day", "user_id").collect():
+        if r.user_id is not None:
+            exact_users[(r.year, r.month, r.day)].add(r.user_id)
+    for r in EA.approx_daily_active_users_of(curated).collect():
+        n = len(exact_users[(r.year, r.month, r.day)])
+        assert abs(r.users - n) <= 0.05 * n
