@@ -13,7 +13,6 @@ Every job shares three conventions:
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -88,9 +87,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one call of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/eventlake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A path for one call of ``job`` under the checkpoint root, not used before.
+
+    The folder comes into being when Spark first writes to it.
+    """
+    return f"{checkpoint_root(spark)}/eventlake/{job}/{uuid.uuid4().hex}"
