@@ -30,11 +30,14 @@ def parse_one(text: str) -> str:
 
     Spark's JSON parser stops after the first value, so ``{"a":1} x`` would pass on its own.
     Parsing ``[text]`` and requiring exactly one element rejects trailing text, empty input and
-    comma-separated lists in the same single parse. Single quotes and ``NaN`` are rejected by
-    the parser.
+    comma-separated lists. Only a text that closes the added bracket itself (``{"a":1}] x``) slips
+    through, so texts with a ``]`` must parse as an object's member, too. Single quotes and ``NaN``
+    are rejected by the parser.
     """
     wrapped = f"try_parse_json(concat('[', {text}, ']'))"
-    return f"CASE WHEN array_size(try_cast({wrapped} AS ARRAY<VARIANT>)) = 1 THEN try_variant_get({wrapped}, '$[0]') END"
+    closed = f"(NOT contains({text}, ']') OR try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL)"
+    single = f"array_size(try_cast({wrapped} AS ARRAY<VARIANT>)) = 1"
+    return f"CASE WHEN {single} AND {closed} THEN try_variant_get({wrapped}, '$[0]') END"
 
 
 def with_parsed(df: DataFrame, text: str, name: str = "event") -> DataFrame:

@@ -37,22 +37,19 @@ def checked_documents(documents: DataFrame) -> DataFrame:
 
 
 def write_enriched(checked: DataFrame, path: str) -> None:
-    """Write accepted documents, each as one JSON array line, by the folder of its key.
+    """Write each accepted document as one JSON array, in a folder named by its key.
 
-    A rerun replaces the folders it writes; documents that are not arrays of objects go to
-    ``rejected`` with their status.
+    A document written again replaces its earlier version and leaves all others alone; documents
+    that are not arrays of objects go to ``rejected`` with their status, and the number of records
+    of each document goes to ``processed``.
     """
     ok = checked.where(F.col("status") == "ok")
-    lines = ok.select(
-        F.to_json(
-            F.struct(
-                F.col("doc_key"),
-                F.concat(F.lit("["), F.array_join(F.col("records"), ","), F.lit("]")).alias("array_text"),
-            )
-        ).alias("value"),
-        F.regexp_replace(F.col("doc_key"), r"/[^/]*$", "").alias("doc_dir"),
+    arrays = ok.select(
+        F.concat(F.lit("["), F.array_join(F.col("records"), ","), F.lit("]")).alias("value"), F.col("doc_key")
     )
-    L.write_partitions(lines, f"{path}/enriched", ["doc_dir"], "text", lineSep="\n")
+    L.write_partitions(arrays, f"{path}/enriched", ["doc_key"], "text", lineSep="\n")
+    processed = ok.select("doc_key", F.array_size("records").cast("long").alias("processed"))
+    processed.write.mode("overwrite").parquet(f"{path}/processed")
     rejected = checked.where(F.col("status") != "ok").select("doc_key", "status", "written_at")
     rejected.write.mode("overwrite").parquet(f"{path}/rejected")
 
@@ -68,7 +65,7 @@ def enriched_records(checked: DataFrame) -> DataFrame:
 def enrich_record_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every record of every accepted document as enriched; write documents back; the records."""
     configure(spark)
-    checked = checked_documents(spread(S.record_documents(spark, tables_dir)))
+    checked = L.cached(checked_documents(spread(S.record_documents(spark, tables_dir))))
     write_enriched(checked, workspace(spark, "enrich_record_documents"))
     return enriched_records(checked)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import routing as R
-from eventlake.plans.lake import day_load
 from eventlake.session import configure, workspace
 from eventlake.sinks import lake as L
 from eventlake.sources import tables as S
@@ -17,28 +16,35 @@ def routed_pushed_records(batches: DataFrame) -> DataFrame:
 
 
 def ingest_batches(batches: DataFrame, lake: str) -> DataFrame:
-    """Write raw zone and dead letters for all records; returns per-batch outcome counts.
+    """Append the records of new batches to the raw zone and dead letters; their routed records.
 
-    Output is keyed by delivery day, so a redelivered batch or a rerun replaces rather than adds.
+    A batch delivered again adds nothing.  The records processed and failed per batch are written to
+    ``outcomes``.
     """
-    routed = routed_pushed_records(batches).withColumn(L.LOAD, day_load("delivered_at"))
-    cached = L.cached(routed)
+    fresh = L.new_input(batches, ["batch_id"], lake)
+    load_id = L.input_digest(fresh.select("batch_id").distinct(), ["batch_id"])
+    routed = R.route_pushed_records(R.explode_pushed_batches(fresh, keep_empty=True))
+    routed = routed.withColumn(L.LOAD, F.lit(load_id))
+    everything = L.cached(routed)
+    cached = everything.where(F.col("position").isNotNull())
     try:
         L.write_concurrently(
+            lambda: outcomes_of(everything).write.mode("overwrite").parquet(f"{lake}/outcomes/{L.LOAD}_id={load_id}"),
+            lambda: cached.drop("event").write.mode("overwrite").parquet(f"{lake}/routed/{L.LOAD}_id={load_id}"),
             lambda: L.write_raw_zone(cached.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD)),
             lambda: L.write_dead_letters(cached, f"{lake}/dead_letters", F.col(L.LOAD)),
         )
+        L.mark_loaded(everything, ["batch_id"], lake, load_id)
     finally:
-        cached.unpersist()
-    return batch_outcomes(batches)
+        everything.unpersist()
+    return batches.sparkSession.read.parquet(f"{lake}/routed")
 
 
 def ingest_pushed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every distinct pushed batch with its route, reason, type folder and payload."""
     configure(spark)
     batches = S.pushed_batches(spark, tables_dir)
-    ingest_batches(batches, workspace(spark, "ingest_pushed_batches"))
-    return routed_pushed_records(batches).select(
+    return ingest_batches(batches, workspace(spark, "ingest_pushed_batches")).select(
         "batch_id", "position", "sequence_number", "route", "reason", "type_dir", "payload"
     )
 
@@ -48,7 +54,11 @@ def batch_outcomes(batches: DataFrame) -> DataFrame:
 
     Batches whose ``records`` is null or empty count zero of both.
     """
-    routed = R.route_pushed_records(R.explode_pushed_batches(batches, keep_empty=True))
+    return outcomes_of(R.route_pushed_records(R.explode_pushed_batches(batches, keep_empty=True)))
+
+
+def outcomes_of(routed: DataFrame) -> DataFrame:
+    """Records processed and failed per batch; rows without a position stand for empty batches."""
     present = F.col("position").isNotNull()
     return routed.groupBy("batch_id").agg(
         F.count_if(present & (F.col("route") == "raw")).alias("processed"),

@@ -19,24 +19,26 @@ from eventlake.sources import catalog as C
 from eventlake.sources import tables as S
 
 
-def day_load(ts: str) -> Column:
-    """Load id of a row: the UTC day (``yyyyMMdd``) of its arrival or write time."""
-    return F.date_format(F.col(ts), "yyyyMMdd")
+def day_load(ts: str, load_id: str) -> Column:
+    """Load of a row: the UTC day (``yyyyMMdd``) of its arrival or write time and the load's id."""
+    return F.concat(F.date_format(F.col(ts), "yyyyMMdd"), F.lit(f"-{load_id}"))
 
 
 # --- the stream into the lake -------------------------------------------------------------
 
 
 def ingest_and_curate_stream(
-    records: DataFrame, schema: C.TableSchema, run: RunContext, lake: str, load: Column | None = None
+    records: DataFrame, schema: C.TableSchema, run: RunContext, lake: str
 ) -> None:
     """Route records into the raw zone and dead letters, then curate raw ones into the table.
 
-    Each record is curated as an object of its own. ``load`` defaults to the arrival day, so
-    rerunning a day of records replaces that day's output.
+    Each record is curated as an object of its own. Records that an earlier call took are skipped,
+    so another call on the same day adds only what is new.
     """
-    load = load if load is not None else day_load("arrival_ts")
-    routed = L.cached(routed_records(records).withColumn(L.LOAD, load))
+    keys = ["shard_id", "sequence_number"]
+    fresh = L.new_input(records, keys, lake)
+    load_id = L.input_digest(fresh.select(*keys).distinct(), keys)
+    routed = L.cached(routed_records(fresh).withColumn(L.LOAD, F.lit(load_id)))
     validated = None
     try:
         validated = L.cached(validated_stream_events(routed))
@@ -48,6 +50,7 @@ def ingest_and_curate_stream(
             lambda: L.write_curated(curated, f"{lake}/curated", F.col(L.LOAD)),
             lambda: L.write_quarantine(quarantined, f"{lake}/quarantine", F.col(L.LOAD)),
         )
+        L.mark_loaded(routed, keys, lake, load_id)
     finally:
         routed.unpersist()
         if validated is not None:
@@ -76,11 +79,30 @@ def validated_objects(objects: DataFrame) -> DataFrame:
     return U.curate_objects(spread(objects.select("object_key", "written_at", "body")))
 
 
-def curate_into(validated: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:
-    """Write valid events to the curated table and the rest to quarantine, by written day."""
-    v = validated.withColumn(L.LOAD, day_load("written_at"))
+OBJECT = ["object_key", "written_at", "body"]
+
+
+def curate_into(objects: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:
+    """Curate the objects that no earlier call took; what is in the lake stays."""
+    fresh = L.new_input(objects, ["object_key", "written_at"], lake)
+    _curate(fresh, schema, run, lake)
+
+
+def _curate(objects: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> str:
+    """Write the objects' valid events to the curated table, the rest to quarantine; the load's id."""
+    load_id = L.input_digest(objects, OBJECT)
+    validated = L.cached(validated_objects(objects))
+    try:
+        _write_validated(validated.withColumn(L.LOAD, day_load("written_at", load_id)), schema, run, lake)
+        L.mark_loaded(objects, ["object_key", "written_at"], lake, load_id)
+    finally:
+        validated.unpersist()
+    return load_id
+
+
+def _write_validated(v: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:
     L.write_concurrently(
-        lambda: L.write_curated(U.conform(v, schema, run, keep=(L.LOAD,)), f"{lake}/curated", F.col(L.LOAD)),
+        lambda: L.write_curated(U.conform(v, schema, run, keep=(L.LOAD, "object_key")), f"{lake}/curated", F.col(L.LOAD)),
         lambda: L.write_quarantine(U.quarantine_records(v, run, keep=(L.LOAD,)), f"{lake}/quarantine", F.col(L.LOAD)),
     )
 
@@ -90,11 +112,7 @@ def build_curated_table(spark: SparkSession, tables_dir: str) -> tuple[str, C.Ta
     configure(spark)
     lake = workspace(spark, "curated")
     schema = events_schema(spark, tables_dir)
-    validated = L.cached(validated_objects(S.raw_objects(spark, tables_dir)))
-    try:
-        curate_into(validated, schema, RunContext.from_session(spark), lake)
-    finally:
-        validated.unpersist()
+    curate_into(S.raw_objects(spark, tables_dir), schema, RunContext.from_session(spark), lake)
     return lake, schema
 
 
@@ -148,27 +166,29 @@ BACKFILL_LAST = _dt.date(2024, 1, 12)
 
 def backfill(
     spark: SparkSession, objects: DataFrame, schema: C.TableSchema, run: RunContext, lake: str, first, last
-) -> DataFrame:
+) -> None:
     """Re-curate objects written on UTC days ``first..last``, replacing their earlier output.
 
-    Output is keyed by the objects' written day, so the dynamic partition overwrite replaces
-    exactly the rows earlier derived from those objects; repeating it changes nothing.
-    Returns the backfilled rows with their ``object_key``.
+    All that earlier loads derived from those days goes, from the table and from quarantine, also
+    where an event has changed its partition or is no longer valid. Repeating it changes nothing.
     """
-    chosen = objects.where(F.to_date("written_at").between(F.lit(first), F.lit(last)))
-    validated = validated_objects(chosen)
-    cached = L.cached(validated)
-    try:
-        curate_into(cached, schema, run, lake)
-    finally:
-        cached.unpersist()
-    return U.conform(validated, schema, run, keep=("object_key",))
+    days = [f"{first + _dt.timedelta(days=n):%Y%m%d}" for n in range((last - first).days + 1)]
+    load_id = _curate(objects.where(F.date_format("written_at", "yyyyMMdd").isin(days)), schema, run, lake)
+    L.clear_replaced(spark, f"{lake}/curated", "parquet", days, load_id)
+    L.clear_replaced(spark, f"{lake}/quarantine", "text", days, load_id)
+
+
+def read_written_days(spark: SparkSession, lake: str, schema: C.TableSchema, first, last) -> DataFrame:
+    """Curated rows of objects written on UTC days ``first..last``, with their ``object_key``."""
+    day = F.to_date(F.substring(L.LOAD, 1, 8), "yyyyMMdd")
+    table = L.read_curated(spark, f"{lake}/curated", schema, extra=("object_key",))
+    return table.where(day.between(F.lit(first), F.lit(last))).select("object_key", *schema.names)
 
 
 def backfill_curated_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate all objects, then backfill 10 to 12 January 2024 twice; the backfilled rows."""
     lake, schema = build_curated_table(spark, tables_dir)
     run = RunContext.from_session(spark)
-    objects = S.raw_objects(spark, tables_dir)
-    backfill(spark, objects, schema, run, lake, BACKFILL_FIRST, BACKFILL_LAST)
-    return backfill(spark, objects, schema, run, lake, BACKFILL_FIRST, BACKFILL_LAST)
+    for _ in range(2):
+        backfill(spark, S.raw_objects(spark, tables_dir), schema, run, lake, BACKFILL_FIRST, BACKFILL_LAST)
+    return read_written_days(spark, lake, schema, BACKFILL_FIRST, BACKFILL_LAST)

@@ -29,13 +29,15 @@ def enrich_for_publish(curated: DataFrame, schema: TableSchema) -> DataFrame:
 
 
 def publish_curated(rows: DataFrame, out: str) -> None:
-    """Publish accepted rows; keep the others aside (their count is the publish failure count)."""
+    """Publish accepted rows; keep the others aside and count them in ``failures``."""
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         P.write_stream_output(cached.where("accepted"), f"{out}/stream")
         cached.where(~F.col("accepted")).select(*PUBLISHED_COLUMNS, "partition_key").write.mode("overwrite").parquet(
             f"{out}/rejected"
         )
+        failed = cached.agg(F.count_if(~F.col("accepted")).alias("failed"), F.count(F.lit(1)).alias("rows"))
+        failed.write.mode("overwrite").parquet(f"{out}/failures")
     finally:
         cached.unpersist()
 

@@ -3,9 +3,10 @@
 Layout rules:
 
 * Every zone is partitioned, and the innermost partition column ``load`` names the unit of
-  work that produced the rows (a day of raw objects, a micro-batch). Writes use dynamic
-  partition overwrite, so rerunning a unit replaces exactly its own partitions: retries,
-  replayed micro-batches and backfills never duplicate rows.
+  work that produced the rows: a micro-batch, or a day and a digest of the input loaded for it.
+  Writes use dynamic partition overwrite, so a retried load replaces exactly its own partitions,
+  and a load of other input adds to what is there. ``loaded`` lists the input already taken, so
+  input that arrives again adds nothing.
 * Spark reads an empty-text partition value back as ``NULL``. Text partition values are
   therefore encoded (``''`` becomes ``EMPTY_DIR``) and, in the curated table, the exact
   ``event_type`` also stays in the data files while ``event_type_dir`` names the folder.
@@ -15,6 +16,10 @@ Layout rules:
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial, reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +28,19 @@ from eventlake.sources.catalog import TableSchema
 
 EMPTY_DIR = "__empty__"
 LOAD = "load"
+LONGEST_DIR = 40
 CURATED_DIR_COLUMN = "event_type_dir"
 DATE_PARTS = ("year", "month", "day")
 
 
 def encode_dir(value: Column) -> Column:
-    """Folder-safe partition value for text: ``''`` becomes ``EMPTY_DIR``; ``NULL`` stays ``NULL``."""
-    return F.when(value == "", F.lit(EMPTY_DIR)).otherwise(value)
+    """Folder-safe partition value for text: ``''`` becomes ``EMPTY_DIR``; ``NULL`` stays ``NULL``.
+
+    File systems limit a name to 255 bytes, so a long text is cut and told apart by its digest.
+    The exact text stays in the data.
+    """
+    digest = F.concat(F.substring(value, 1, LONGEST_DIR), F.lit("~"), F.substring(F.sha2(value, 256), 1, 32))
+    return F.when(value == "", F.lit(EMPTY_DIR)).when(F.length(value) > LONGEST_DIR, digest).otherwise(value)
 
 
 def decode_dir(value: Column) -> Column:
@@ -49,6 +60,51 @@ def write_partitions(df: DataFrame, path: str, partitions: list[str], fmt: str,
     writer.format(fmt).save(path)
 
 
+def new_input(units: DataFrame, keys: list[str], lake: str) -> DataFrame:
+    """Units whose keys no earlier load has taken, according to ``{lake}/loaded``."""
+    try:
+        taken = units.sparkSession.read.parquet(f"{lake}/loaded").select(*keys)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return units
+    taken = taken.distinct().toDF(*[f"taken_{key}" for key in keys])
+    same = reduce(Column.__and__, [units[key].eqNullSafe(taken[f"taken_{key}"]) for key in keys])
+    return units.join(taken, same, "left_anti")
+
+
+def input_digest(units: DataFrame, columns: list[str]) -> str:
+    """A digest of the units' contents, whatever their order: the same input has the same digest."""
+    row = F.xxhash64(*columns)
+    summed = units.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
+    return hashlib.sha256(repr([str(value) for value in summed]).encode()).hexdigest()[:16]
+
+
+def mark_loaded(units: DataFrame, keys: list[str], lake: str, load_id: str) -> None:
+    """Record the units' keys once their output is written; a repeat of the load replaces its record."""
+    units.select(*keys).distinct().write.mode("overwrite").parquet(f"{lake}/loaded/{LOAD}_id={load_id}")
+
+
+def clear_replaced(spark: SparkSession, path: str, fmt: str, days: list[str], load_id: str) -> None:
+    """Empty the partitions that other loads than ``load_id`` wrote for the given days.
+
+    A partition write replaces only the partitions that it has rows for.  Where a row has moved to
+    another partition or is gone, its old partition is replaced by an empty one here.
+    """
+    reader = spark.read.format(fmt)
+    stored = reader.load(path).where(F.substring(F.col(LOAD).cast("string"), 1, 8).isin(days))
+    old = stored.where(~F.col(LOAD).endswith(f"-{load_id}")).select("_metadata.file_path").distinct()
+    folders = old.select(F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).distinct().collect()
+    if folders:
+        columns = [f for f in reader.load(folders[0]["folder"]).schema.fields]
+        empty = spark.createDataFrame([], T.StructType(columns)).coalesce(1)
+        write_concurrently(*[partial(_replace, empty, fmt, row["folder"]) for row in folders])
+
+
+def _replace(rows: DataFrame, fmt: str, folder: str) -> None:
+    rows.write.mode("overwrite").format(fmt).save(folder)
+
+
 def write_raw_zone(raw: DataFrame, path: str, load: Column) -> None:
     """Raw zone: one JSON line per accepted record under its ``type_dir`` folder.
 
@@ -64,13 +120,21 @@ def write_raw_zone(raw: DataFrame, path: str, load: Column) -> None:
 
 
 def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
-    """Dead letters: ``{record, reason: "schema"}`` for invalid and ``{payload, reason}`` for errors."""
+    """Dead letters: ``{record, reason: "schema"}`` for invalid and ``{payload, reason}`` for errors.
+
+    A payload that can't be read as text is kept as it came, in base64, under ``data``.
+    """
+    sent = F.col("data_b64") if "data_b64" in routed.columns else F.base64("data")
+    unreadable = F.when(F.col("payload").isNull(), sent).alias("data")
+    error = F.when(
+        F.col("payload").isNull(), F.to_json(F.struct(unreadable, F.col("reason")))
+    ).otherwise(F.to_json(F.struct(F.col("payload"), F.col("reason"))))
     letters = routed.where(F.col("route") != "raw").select(
         F.when(
             F.col("route") == "invalid",
             F.to_json(F.struct(F.col("event").alias("record"), F.col("reason"))),
         )
-        .otherwise(F.to_json(F.struct(F.col("payload"), F.col("reason")), {"ignoreNullFields": "false"}))
+        .otherwise(error)
         .alias("value"),
         F.col("route"),
         load.alias(LOAD),
@@ -84,20 +148,23 @@ def write_curated(curated: DataFrame, path: str, load: Column) -> None:
     write_partitions(rows, path, [CURATED_DIR_COLUMN, *DATE_PARTS, LOAD], "parquet")
 
 
-def curated_read_schema(schema: TableSchema) -> T.StructType:
-    """Data columns plus partition columns of the curated table, for reading without inference."""
+def curated_read_schema(schema: TableSchema, extra: tuple[str, ...] = ()) -> T.StructType:
+    """Data columns plus partition columns of the curated table, for reading without inference.
+
+    ``extra`` names text columns that some loads store beyond the catalog's.
+    """
     struct = schema.struct()
     data = [f for f in struct.fields if f.name not in DATE_PARTS]
     parts = [T.StructField(CURATED_DIR_COLUMN, T.StringType())] + [
         f for f in struct.fields if f.name in DATE_PARTS
     ] + [T.StructField(LOAD, T.StringType())]
-    return T.StructType(data + parts)
+    return T.StructType(data + [T.StructField(name, T.StringType()) for name in extra] + parts)
 
 
-def read_curated(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, schema: TableSchema, extra: tuple[str, ...] = ()) -> DataFrame:
     """The curated table with the catalog's columns in order, plus the partition folder columns."""
-    df = spark.read.schema(curated_read_schema(schema)).parquet(path)
-    return df.select(*schema.names, CURATED_DIR_COLUMN, LOAD)
+    df = spark.read.schema(curated_read_schema(schema, extra)).parquet(path)
+    return df.select(*schema.names, *extra, CURATED_DIR_COLUMN, LOAD)
 
 
 def write_quarantine(quarantined: DataFrame, path: str, load: Column) -> None:
@@ -142,6 +209,6 @@ def write_concurrently(*writes) -> None:
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+    with ThreadPoolExecutor(max_workers=min(8, len(writes))) as pool:
         for future in [pool.submit(w) for w in writes]:
             future.result()

@@ -131,7 +131,7 @@ def test_rerun_and_backfill_are_idempotent(spark, odd):
     first, last = dt.date(2024, 1, 10), dt.date(2024, 1, 12)
     lake.backfill(spark, objects, schema, RUN, lake_dir, first, last)
     lake.backfill(spark, objects, schema, RUN, lake_dir, first, last)
-    lake.curate_into(lake.validated_objects(objects), schema, RUN, lake_dir)
+    lake.curate_into(objects, schema, RUN, lake_dir)
     assert L.read_curated(spark, f"{lake_dir}/curated", schema).count() == before
 
 
