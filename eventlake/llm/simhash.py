@@ -141,8 +141,8 @@ def group_near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``most_bits`` bits; a component
     holds all that links reach and is named by its smallest ``doc_id``.  Texts without words share
-    fingerprint 0 and are linked like any other.  Rows without ``doc_id`` keep their fingerprint
-    and join the component of their fingerprint, whose name is null if no row in it has an id.
+    fingerprint 0 and are linked like any other.  Rows without ``doc_id`` link nothing; they get the
+    component of documents with the same fingerprint, or null if there is none.
     ``blocks`` sets how finely buckets are cut: more blocks give smaller buckets and more keys.
     """
     spark = documents.sparkSession
@@ -150,16 +150,19 @@ def group_near_duplicates(
     computed = documents.select("doc_id", fingerprint_of(F.col(text), shingle).alias("fingerprint"))
     computed.write.parquet(f"{folder}/fingerprints")
     prints = spark.read.parquet(f"{folder}/fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).where("first_id IS NOT NULL")
     links = near_links(distinct.select("fingerprint"), most_bits, blocks)
-    roots = connected_components(links, f"{folder}/components")
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
+    # Links between documents: the least node of a component is then its name, and no join has a
+    # component's name as key, which a large group would make hot.
+    for end in ("a", "b"):
+        named = distinct.select(F.col("fingerprint").alias(end), F.col("first_id").alias(f"{end}_id"))
+        links = links.join(named, end)
+    links = links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    roots = connected_components(links, f"{folder}/components").withColumnRenamed("node", "first_id")
+    component = F.coalesce("root", "first_id").alias("component_id")
+    named = distinct.join(roots, "first_id", "left").select("fingerprint", component)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return prints.join(named, "fingerprint", "left").select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:

@@ -51,7 +51,7 @@ class QueryBlock:
     """Query vectors of one length with the score range in which each k-th best score lies."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, reach: float, k: int):
-        self.ids, self.vectors, self.k = ids, vectors, k
+        self.ids, self.vectors, self.k, self.bins = ids, vectors, k, BINS
         norms = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
         most = np.ceil(norms * reach).astype(np.int64) + 1
         self.low, self.high = -most, most
@@ -62,7 +62,7 @@ class QueryBlock:
         return bool((self.high == self.low).all())
 
     def width(self) -> np.ndarray:
-        return (self.high - self.low) // BINS + 1
+        return (self.high - self.low) // self.bins + 1
 
     def scores(self, parts: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Candidate ids, scores (a row for each query) and which pairs count (no query meets itself)."""
@@ -76,9 +76,9 @@ class QueryBlock:
                 yield ids, found, self.ids[:, None] != ids[None, :]
 
     def histogram(self, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((len(self.ids), BINS), dtype=np.int64)
+        counts = np.zeros((len(self.ids), self.bins), dtype=np.int64)
         width = self.width()[:, None]
-        rows = np.arange(len(self.ids))[:, None] * BINS
+        rows = np.arange(len(self.ids))[:, None] * self.bins
         for _, scores, counted in self.scores(parts):
             counted &= (scores >= self.low[:, None]) & (scores <= self.high[:, None])
             bins = rows + (scores - self.low[:, None]) // width
@@ -91,12 +91,12 @@ class QueryBlock:
     def narrow(self, counted: pd.DataFrame) -> None:
         """Moves each query's range to the bin that holds its k-th best score."""
         width = self.width()
-        counts = np.zeros((len(self.ids), BINS), dtype=np.int64)
+        counts = np.zeros((len(self.ids), self.bins), dtype=np.int64)
         counts[counted["query"], counted["slot"]] = counted["times"]
         reached = np.cumsum(counts[:, ::-1], axis=1) + self.above[:, None] >= self.k
         # With fewer than k candidates in all, everything counts: the range's lowest score will do.
-        slot = np.where(reached.any(axis=1), BINS - 1 - reached.argmax(axis=1), -1)
-        over = np.arange(BINS)[None, :] > slot[:, None]
+        slot = np.where(reached.any(axis=1), self.bins - 1 - reached.argmax(axis=1), -1)
+        over = np.arange(self.bins)[None, :] > slot[:, None]
         self.above = self.above + np.where(slot >= 0, (counts * over).sum(axis=1), 0)
         low = np.where(slot >= 0, self.low + slot * width, self.low)
         self.high = np.where(slot >= 0, np.minimum(self.high, low + width - 1), self.low)
