@@ -94,7 +94,9 @@ def clear_replaced(spark: SparkSession, path: str, fmt: str, days: list[str], lo
     reader = spark.read.format(fmt)
     stored = reader.load(path).where(F.substring(F.col(LOAD).cast("string"), 1, 8).isin(days))
     old = stored.where(~F.col(LOAD).endswith(f"-{load_id}")).select("_metadata.file_path").distinct()
-    folders = old.select(F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).distinct().collect()
+    # Spark reports paths in URL encoding, in which a plus sign stands for itself.
+    path_text = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    folders = old.select(F.regexp_replace(path_text, "/[^/]*$", "").alias("folder")).distinct().collect()
     if folders:
         columns = [f for f in reader.load(folders[0]["folder"]).schema.fields]
         empty = spark.createDataFrame([], T.StructType(columns)).coalesce(1)
