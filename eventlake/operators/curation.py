@@ -30,7 +30,7 @@ DATE_PART_COLUMNS = ("year", "month", "day")
 MANDATORY = ("event_type", "timestamp")
 
 
-def _flat_entries(v: str) -> str:
+def flat_entries(v: str) -> str:
     """SQL ``array<struct<name, value, nested>>``: flattened, lower-cased fields of an object variant.
 
     ``nested`` marks names made from a member of an object field.
@@ -55,7 +55,7 @@ def explode_object_events(objects: DataFrame, events: str = "events", texts: str
     objects) and ``collision``. Computed per object row, so it needs no shuffle; the flattened
     maps are built before the explode, so later filters never rebuild them.
     """
-    flat = f"transform(`{events}`, ev -> {_flat_entries('ev')})"
+    flat = f"transform(`{events}`, ev -> {flat_entries('ev')})"
     names = "transform(es, x -> x.name)"
     inside = f"exists(_flat, es -> array_size(array_distinct({names})) < array_size({names}))"
     nested = "flatten(transform(_flat, es -> transform(filter(es, x -> x.nested), x -> x.name)))"

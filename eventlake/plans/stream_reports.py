@@ -68,14 +68,15 @@ def dedupe_stream_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_records(S.stream_records(spark, tables_dir))
 
 
-def _raw_with_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_with_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records whose ``event_id`` is a JSON integer, every delivery of each event."""
     raw = raw_records(spark, tables_dir)
     return raw.withColumn("event_id", integer_field("event", "event_id")).where(F.col("event_id").isNotNull())
 
 
 def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events carried by two or more distinct records (producer retries)."""
-    raw = _raw_with_event_id(spark, tables_dir)
+    raw = raw_with_event_id(spark, tables_dir)
     grouped = raw.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("sequence_number").alias("first_sequence"),
@@ -89,26 +90,23 @@ def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_events_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delivery per event id: the earliest arrival, then least shard, then least sequence."""
-    return first_delivery(_raw_with_event_id(spark, tables_dir))
+    return first_delivery(raw_with_event_id(spark, tables_dir))
 
 
-def first_delivery(raw: DataFrame) -> DataFrame:
-    """Per ``event_id``: the first delivery's columns and the number of deliveries.
+def first_delivery(raw: DataFrame, columns: tuple[str, ...] = ("partition_key", "arrival_ts", "payload")) -> DataFrame:
+    """Per ``event_id``: the first delivery's place and ``columns``, and the number of deliveries.
 
     ``min`` of a struct ordered (arrival_ts, shard_id, sequence_number) picks the winner in one
     partially aggregated pass, with no window sort over a possibly hot key.
     """
-    first = F.min(
-        F.struct("arrival_ts", "shard_id", "sequence_number", "partition_key", "payload")
-    ).alias("w")
+    others = [c for c in columns if c != "arrival_ts"]
+    first = F.min(F.struct("arrival_ts", "shard_id", "sequence_number", *others)).alias("w")
     grouped = raw.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("deliveries"))
     return grouped.select(
         "event_id",
         "w.shard_id",
         "w.sequence_number",
-        "w.partition_key",
-        "w.arrival_ts",
-        "w.payload",
+        *[f"w.{c}" for c in columns],
         "deliveries",
     )
 

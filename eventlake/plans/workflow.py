@@ -18,11 +18,14 @@ from eventlake.sources.catalog import TableSchema
 PUBLISHED_COLUMNS = ("event_id", "user_id", "value", "event_type", "year", "month", "day")
 
 
-def enrich_for_publish(curated: DataFrame, schema: TableSchema) -> DataFrame:
-    """Curated rows flagged enriched, keyed by event type (``default`` when null), with the JSON to send."""
-    enriched = curated.select(*schema.names).withColumn("enriched", F.lit(True))
+def enrich_for_publish(curated: DataFrame, schema: TableSchema, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Curated rows flagged enriched, keyed by event type (``default`` when null), with the JSON to send.
+
+    The ``keep`` columns stay beside the row and are not sent.
+    """
+    enriched = curated.select(*keep, *schema.names).withColumn("enriched", F.lit(True))
     key = P.key_or_default(F.col("event_type"))
-    data = F.to_json(F.struct(*[F.col(c) for c in enriched.columns]), {"ignoreNullFields": "false"})
+    data = F.to_json(F.struct(*schema.names, "enriched"), {"ignoreNullFields": "false"})
     return enriched.withColumn("partition_key", key).withColumn("data", data).withColumn(
         "accepted", F.col("partition_key") != ""
     )

@@ -17,6 +17,7 @@ Layout rules:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.session import workspace
 from eventlake.sources.catalog import TableSchema
 
 EMPTY_DIR = "__empty__"
@@ -94,15 +96,48 @@ def clear_replaced(spark: SparkSession, path: str, fmt: str, days: list[str], lo
     reader = spark.read.format(fmt)
     stored = reader.load(path).where(F.substring(F.col(LOAD).cast("string"), 1, 8).isin(days))
     old = stored.where(~F.col(LOAD).endswith(f"-{load_id}")).select("_metadata.file_path").distinct()
-    # Spark reports paths in URL encoding, in which a plus sign stands for itself.
-    path_text = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    folders = old.select(F.regexp_replace(path_text, "/[^/]*$", "").alias("folder")).distinct().collect()
+    folders = old.select(_folder_of("file_path").alias("folder")).distinct().collect()
     if folders:
         columns = [f for f in reader.load(folders[0]["folder"]).schema.fields]
         empty = spark.createDataFrame([], T.StructType(columns)).coalesce(1)
         write_concurrently(*[partial(_replace, empty, fmt, row["folder"]) for row in folders])
 
 
+def _folder_of(file_path: str) -> Column:
+    # Spark reports paths in URL encoding, in which a plus sign stands for itself.
+    path_text = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path_text, "/[^/]*$", "")
+
+
+def rewrite_rows(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    schema: T.StructType,
+    partitions: list[str],
+    concerned: Column,
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Apply ``change`` to the partitions that hold rows for which ``concerned`` is true.
+
+    ``change`` may alter and drop rows but moves none to another partition. The new rows are staged
+    before any partition is replaced; partitions that lose all rows are emptied. Other partitions
+    are not written.
+    """
+    table = spark.read.schema(schema).format(fmt).load(path).withColumn("folder", _folder_of("_metadata.file_path"))
+    staged = workspace(spark, "rewrite")
+    table.where(concerned).select("folder").distinct().write.parquet(f"{staged}/folders")
+    folders = spark.read.parquet(f"{staged}/folders")
+    change(table.join(folders, "folder", "left_semi")).write.parquet(f"{staged}/rows")
+    rows = spark.read.parquet(f"{staged}/rows")
+    write_partitions(rows.drop("folder"), path, partitions, fmt)
+    emptied = folders.join(rows.select("folder").distinct(), "folder", "left_anti").collect()
+    if emptied:
+        stored = T.StructType([field for field in schema.fields if field.name not in partitions])
+        empty = spark.createDataFrame([], stored).coalesce(1)
+        write_concurrently(*[partial(_replace, empty, fmt, row["folder"]) for row in emptied])
+
+
 def _replace(rows: DataFrame, fmt: str, folder: str) -> None:
     rows.write.mode("overwrite").format(fmt).save(folder)
 
@@ -122,7 +157,20 @@ def write_raw_zone(raw: DataFrame, path: str, load: Column) -> None:
 
 
 def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
-    """Dead letters: ``{record, reason: "schema"}`` for invalid and ``{payload, reason}`` for errors.
+    """Dead letters: one JSON line per record that was not routed raw, by route and load."""
+    write_partitions(dead_letters(routed).withColumn(LOAD, load), path, ["route", LOAD], "text", lineSep="\n")
+
+
+def replace_dead_letters(routed: DataFrame, path: str, load: str) -> None:
+    """Make the records of ``routed`` the only dead letters of ``load``."""
+    letters = dead_letters(routed)
+    for route in ("invalid", "error"):
+        lines = letters.where(F.col("route") == route).select("value")
+        lines.write.mode("overwrite").text(f"{path}/route={route}/{LOAD}={load}")
+
+
+def dead_letters(routed: DataFrame) -> DataFrame:
+    """``value`` and ``route``: ``{record, reason: "schema"}`` for invalid, ``{payload, reason}`` for errors.
 
     A payload that can't be read as text is kept as it came, in base64, under ``data``.
     """
@@ -131,7 +179,7 @@ def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
     error = F.when(
         F.col("payload").isNull(), F.to_json(F.struct(unreadable, F.col("reason")))
     ).otherwise(F.to_json(F.struct(F.col("payload"), F.col("reason"))))
-    letters = routed.where(F.col("route") != "raw").select(
+    return routed.where(F.col("route") != "raw").select(
         F.when(
             F.col("route") == "invalid",
             F.to_json(F.struct(F.col("event").alias("record"), F.col("reason"))),
@@ -139,9 +187,7 @@ def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
         .otherwise(error)
         .alias("value"),
         F.col("route"),
-        load.alias(LOAD),
     )
-    write_partitions(letters, path, ["route", LOAD], "text", lineSep="\n")
 
 
 def write_curated(curated: DataFrame, path: str, load: Column) -> None:
@@ -177,16 +223,13 @@ def write_quarantine(quarantined: DataFrame, path: str, load: Column) -> None:
     write_partitions(rows, path, ["reason", LOAD], "text", lineSep="\n")
 
 
+def text_zone_schema(partition: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in ("value", partition, LOAD)])
+
+
 def read_text_zone(spark: SparkSession, path: str, partition: str) -> DataFrame:
     """Lines of a text zone with its decoded partition column."""
-    schema = T.StructType(
-        [
-            T.StructField("value", T.StringType()),
-            T.StructField(partition, T.StringType()),
-            T.StructField(LOAD, T.StringType()),
-        ]
-    )
-    df = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    df = spark.read.schema(text_zone_schema(partition)).option("lineSep", "\n").text(path)
     return df.withColumn(partition, decode_dir(F.col(partition)))
 
 

@@ -49,6 +49,14 @@ def raw_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_objects")
 
 
+def payload_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "payload_fixes")
+
+
+def curated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "curated_files")
+
+
 def pushed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pushed_batches")
 

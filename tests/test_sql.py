@@ -10,13 +10,14 @@ import os
 import duckdb
 import pytest
 
-from eventlake.plans import stream_reports
+from eventlake.plans import schema_evolution, stream_reports
 
 CASES = [
     (stream_reports.dedupe_stream_replays, stream_reports.DISTINCT_STREAM_RECORDS_SQL),
     (stream_reports.shard_load_report, stream_reports.SHARD_LOAD_SQL),
     (stream_reports.top_partition_keys, stream_reports.TOP_PARTITION_KEYS_SQL),
     (stream_reports.limit_stream_records, stream_reports.FIRST_STREAM_RECORDS_SQL),
+    (schema_evolution.curated_schema_evolution, schema_evolution.DRIFTED_COLUMNS_SQL),
 ]
 
 
@@ -34,7 +35,8 @@ def _norm(v):
 def test_matches_sql(spark, odd, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW stream_records AS SELECT * FROM read_parquet('{os.path.join(odd, 'stream_records.parquet')}')")
+    for table in ("stream_records", "curated_files", "catalog_columns"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(odd, table)}.parquet')")
     expected = collections.Counter(tuple(map(_norm, r)) for r in con.execute(sql).fetchall())
     df = job(spark, odd)
     got = collections.Counter(tuple(map(_norm, r)) for r in df.collect())
