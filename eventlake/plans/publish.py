@@ -84,6 +84,8 @@ def publish_key_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_key = accepted.groupBy("partition_key").agg(
         F.count(F.lit(1)).alias("records"), F.sum("size").cast("long").alias("bytes")
     )
-    from pyspark.sql import Window
-
-    return per_key.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy()))
+    counted = workspace(spark, "publish_key_distribution")
+    per_key.write.parquet(counted)
+    per_key = spark.read.parquet(counted)
+    total = per_key.agg(F.sum("records")).first()[0] or 1
+    return per_key.withColumn("share", F.col("records") / F.lit(total))

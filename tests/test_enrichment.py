@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from eventlake.operators import enrichment as E
 from eventlake.plans import documents, publish, stream_enrich
 from eventlake.session import RunContext
+from eventlake.sources import tables as S
 
 RUN = RunContext("00000000-0000-4000-8000-000000000001", dt.datetime(2024, 2, 1, 12, 0, 0))
 
@@ -71,3 +73,13 @@ def test_publish_keys_and_rejects(spark):
         ("view", None, True), ("default", None, True), ("", "empty_key", False), ("default", None, True), ("v", "too_large", False)
     ]
     assert rows[0].size == len('{"event_type":"view"}')
+
+
+def test_publish_key_shares(spark, odd):
+    requests = publish.requested_records(S.publish_requests(spark, odd)).where("accepted").collect()
+    records = collections.Counter(r.partition_key for r in requests)
+    sizes = collections.Counter()
+    for r in requests:
+        sizes[r.partition_key] += len(r.data.encode())
+    expected = {(key, n, sizes[key], n / len(requests)) for key, n in records.items()}
+    assert {tuple(r) for r in publish.publish_key_distribution(spark, odd).collect()} == expected
