@@ -158,7 +158,7 @@ def write_raw_zone(raw: DataFrame, path: str, load: Column) -> None:
 
 def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
     """Dead letters: one JSON line per record that was not routed raw, by route and load."""
-    write_partitions(dead_letters(routed).withColumn(LOAD, load), path, ["route", LOAD], "text", lineSep="\n")
+    write_partitions(dead_letters(routed, load.alias(LOAD)), path, ["route", LOAD], "text", lineSep="\n")
 
 
 def replace_dead_letters(routed: DataFrame, path: str, load: str) -> None:
@@ -169,8 +169,8 @@ def replace_dead_letters(routed: DataFrame, path: str, load: str) -> None:
         lines.write.mode("overwrite").text(f"{path}/route={route}/{LOAD}={load}")
 
 
-def dead_letters(routed: DataFrame) -> DataFrame:
-    """``value`` and ``route``: ``{record, reason: "schema"}`` for invalid, ``{payload, reason}`` for errors.
+def dead_letters(routed: DataFrame, *keep: Column) -> DataFrame:
+    """``value``, ``route`` and the ``keep`` columns: ``{record, reason: "schema"}`` for invalid, ``{payload, reason}`` for errors.
 
     A payload that can't be read as text is kept as it came, in base64, under ``data``.
     """
@@ -187,6 +187,7 @@ def dead_letters(routed: DataFrame) -> DataFrame:
         .otherwise(error)
         .alias("value"),
         F.col("route"),
+        *keep,
     )
 
 
