@@ -43,7 +43,9 @@ def flat_entries(v: str) -> str:
     return f"flatten(transform(map_entries(try_cast({v} AS MAP<STRING, VARIANT>)), e -> coalesce({members}, {single})))"
 
 
-def explode_object_events(objects: DataFrame, events: str = "events", texts: str = "texts") -> DataFrame:
+def explode_object_events(
+    objects: DataFrame, events: str = "events", texts: str = "texts", keep_empty: bool = False
+) -> DataFrame:
     """One row per event of each object, flattened, with the object's collision flag.
 
     ``events`` is an ``array<variant>`` column (one parsed event per element) and ``texts`` the
@@ -53,8 +55,10 @@ def explode_object_events(objects: DataFrame, events: str = "events", texts: str
     both, so the whole object is quarantined. Adds ``event_index``, ``event``,
     ``_source_text``, ``fields`` (flattened ``map<string,variant>``, ``NULL`` for collision
     objects) and ``collision``. Computed per object row, so it needs no shuffle; the flattened
-    maps are built before the explode, so later filters never rebuild them.
+    maps are built before the explode, so later filters never rebuild them. An object without
+    events gives no row, or one row with a null ``event_index`` when ``keep_empty``.
     """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     flat = f"transform(`{events}`, ev -> {flat_entries('ev')})"
     names = "transform(es, x -> x.name)"
     inside = f"exists(_flat, es -> array_size(array_distinct({names})) < array_size({names}))"
@@ -69,7 +73,7 @@ def explode_object_events(objects: DataFrame, events: str = "events", texts: str
         "ELSE transform(_flat, es -> map_from_entries(transform(es, x -> struct(x.name, x.value)))) END"
     )
     zipped = F.arrays_zip(F.col(events), F.col(texts), F.expr(maps).alias("_maps"))
-    exploded = staged.select(*keep, "collision", F.posexplode(zipped).alias("event_index", "z"))
+    exploded = staged.select(*keep, "collision", explode(zipped).alias("event_index", "z"))
     return exploded.select(
         *keep,
         "event_index",

@@ -1,33 +1,15 @@
-"""Parallelism for CPU-heavy per-row work (JSON parsing, flattening).
-
-Adaptive execution merges small shuffle partitions by bytes, which suits cheap rows but can
-leave a parse-heavy stage on a single core. These helpers keep such stages spread.
-"""
+"""Parallelism for CPU-heavy per-row work (JSON parsing, flattening)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition on ``keys`` into the configured shuffle partitions.
 
-    A following de-duplication or aggregation on the same keys reuses this partitioning, so
-    it adds no shuffle; an explicit partition count is not merged away by adaptive execution.
-    """
-    return df.repartition(shuffle_partitions(df), *keys)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer partitions than cores.
-
-    Large inputs already have many splits and are left alone.
+    Parsing an event costs far more than moving it, and adaptive execution would merge small
+    partitions by bytes and leave a parse-heavy stage on a few cores; an explicit partition count is
+    not merged. A following de-duplication or aggregation on the same keys adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), *keys)

@@ -10,6 +10,7 @@ bucket counts of each group.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,17 +41,24 @@ def bucket_value(bucket: Column, relative_error: float) -> Column:
 
 
 def quantiles(
-    df: DataFrame, keys: list[str], value: str, probabilities: dict[str, float], relative_error: float = 0.005
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probabilities: dict[str, float],
+    relative_error: float = 0.005,
+    also: dict[str, tuple[Column, Callable[[str], Column]]] | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: ``count`` and, for each name in ``probabilities``, the estimated quantile.
 
     The exact p-quantile is the least value whose share of values at or below it is at least
-    p; the estimate is that value's bucket representative. Null values are ignored.
+    p; the estimate is that value's bucket representative. Null values are ignored. ``also`` names
+    further aggregates over the same rows, each with the aggregate that merges its partial results.
     """
+    also = also or {}
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, log_bucket(F.col(value), relative_error).alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"), *[part.alias(name) for name, (part, _) in also.items()])
     )
     by_group = Window.partitionBy(*keys)
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -59,7 +67,8 @@ def quantiles(
         F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_total"), F.col("_bucket"))).alias(name)
         for name, p in probabilities.items()
     ]
-    summary = cumulated.groupBy(*keys).agg(F.max("_total").alias("count"), *picks)
+    merged = [merge(name).alias(name) for name, (_, merge) in also.items()]
+    summary = cumulated.groupBy(*keys).agg(F.max("_total").alias("count"), *picks, *merged)
     return summary.select(
-        *keys, "count", *[bucket_value(F.col(name), relative_error).alias(name) for name in probabilities]
+        *keys, "count", *also, *[bucket_value(F.col(name), relative_error).alias(name) for name in probabilities]
     )

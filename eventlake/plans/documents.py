@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import enrichment as E
-from eventlake.operators.parallel import spread
+from eventlake.operators.parallel import by_key
 from eventlake.session import configure, workspace
 from eventlake.sinks import lake as L
 from eventlake.sources import tables as S
@@ -65,7 +65,7 @@ def enriched_records(checked: DataFrame) -> DataFrame:
 def enrich_record_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every record of every accepted document as enriched; write documents back; the records."""
     configure(spark)
-    checked = L.cached(checked_documents(spread(S.record_documents(spark, tables_dir))))
+    checked = L.cached(checked_documents(by_key(S.record_documents(spark, tables_dir), "doc_key")))
     write_enriched(checked, workspace(spark, "enrich_record_documents"))
     return enriched_records(checked)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import curation as U
-from eventlake.operators.parallel import spread
+from eventlake.operators.parallel import by_key
 from eventlake.plans.common import events_schema, routed_records, validated_stream_events
 from eventlake.plans.event_analytics import count_events_per_type_day
 from eventlake.session import RunContext, configure, workspace
@@ -76,7 +76,7 @@ def events_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_objects(objects: DataFrame) -> DataFrame:
     """Events of raw objects, flattened and validated, with ``object_key`` and ``written_at``."""
-    return U.curate_objects(spread(objects.select("object_key", "written_at", "body")))
+    return U.curate_objects(by_key(objects.select("object_key", "written_at", "body"), "object_key"))
 
 
 OBJECT = ["object_key", "written_at", "body"]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import publishing as P
-from eventlake.operators.parallel import spread
+from eventlake.operators.parallel import by_key
 from eventlake.session import configure, workspace
 from eventlake.sources import tables as S
 
@@ -19,7 +18,7 @@ def requested_records(requests: DataFrame) -> DataFrame:
     ``data`` is the element's JSON text as the JSON reader writes it back (key order and number
     spelling of the request kept, no extra white space); the parsed value gives the key.
     """
-    parsed = spread(requests).select(
+    parsed = by_key(requests, "request_id").select(
         "request_id",
         F.expr(f"try_variant_get({J.parse_one('body')}, '$.records', 'array<variant>')").alias("_values"),
         F.from_json(F.col("body"), "records array<string>")["records"].alias("_texts"),
@@ -44,14 +43,29 @@ def requested_records(requests: DataFrame) -> DataFrame:
 
 
 def publish_requests_to(requests: DataFrame, out: str) -> DataFrame:
-    """Send accepted records to the output stream, set rejected ones aside; returns all rows."""
-    rows = requested_records(requests).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        P.write_stream_output(rows.where("accepted"), f"{out}/stream")
-        P.write_rejects(rows.where(~F.col("accepted")), f"{out}/rejected")
-    finally:
-        rows.unpersist()
-    return requested_records(requests)
+    """Send accepted records to the output stream, set rejected ones aside; returns all rows.
+
+    ``counts`` holds the numbers of records and of failed records of each request.
+    """
+    requested_records(requests).write.mode("overwrite").parquet(f"{out}/records")
+    rows = requests.sparkSession.read.parquet(f"{out}/records")
+    P.write_stream_output(rows.where("accepted"), f"{out}/stream")
+    P.write_rejects(rows.where("NOT accepted"), f"{out}/rejected")
+    request_counts(requests, rows).write.mode("overwrite").parquet(f"{out}/counts")
+    return rows
+
+
+def request_counts(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per request: records held and records not published (requests without records count 0)."""
+    per_request = rows.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("accepted")).alias("failed_record_count")
+    )
+    joined = requests.select("request_id").join(per_request, "request_id", "left")
+    return joined.select(
+        "request_id",
+        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.col("failed_record_count"), F.lit(0)).cast("long").alias("failed_record_count"),
+    )
 
 
 def publish_requested_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,15 +80,7 @@ def count_publish_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: records held and records not published (requests without records count 0)."""
     configure(spark)
     requests = S.publish_requests(spark, tables_dir)
-    per_request = requested_records(requests).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("accepted")).alias("failed_record_count")
-    )
-    joined = requests.select("request_id").join(per_request, "request_id", "left")
-    return joined.select(
-        "request_id",
-        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-        F.coalesce(F.col("failed_record_count"), F.lit(0)).cast("long").alias("failed_record_count"),
-    )
+    return request_counts(requests, requested_records(requests))
 
 
 def publish_key_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

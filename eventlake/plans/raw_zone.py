@@ -7,37 +7,29 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import curation as U
-from eventlake.operators.parallel import spread
+from eventlake.operators.parallel import by_key
 from eventlake.plans.common import EVENTS_DATABASE, EVENTS_TABLE, events_schema
 from eventlake.plans.lake import validated_objects
 from eventlake.session import RunContext, configure, workspace
 from eventlake.sinks import lake as L
 from eventlake.sources import tables as S
 
-# Target size of compacted raw-zone files; adaptive execution sizes write tasks to it.
-COMPACT_FILE_BYTES = "256m"
-
 
 def raw_lines(objects: DataFrame) -> DataFrame:
     """Non-blank body lines with ``object_key``, ``written_at``, ``type_dir`` and ``line``."""
-    lines = spread(objects).select(
+    lines = by_key(objects, "object_key").select(
         "object_key", "written_at", F.explode(F.split(F.col("body"), "\n")).alias("line")
     ).where(F.regexp_like(F.col("line"), F.lit(r"\S")))
     return lines.withColumn("type_dir", F.substring_index(F.col("object_key"), "/", 1))
 
 
 def compact(lines: DataFrame, path: str) -> None:
-    """Rewrite raw lines into few large JSON-lines files per ``type_dir`` folder."""
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", COMPACT_FILE_BYTES)
-    try:
-        rows = lines.select(F.col("line").alias("value"), L.encode_dir(F.col("type_dir")).alias("type_dir"))
-        rows.hint("rebalance", "type_dir").write.mode("overwrite").partitionBy("type_dir").option(
-            "lineSep", "\n"
-        ).text(path)
-    finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    """Rewrite raw lines into few large JSON-lines files per ``type_dir`` folder.
+
+    A file holds about as much as the session's ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    rows = lines.select(F.col("line").alias("value"), L.encode_dir(F.col("type_dir")).alias("type_dir"))
+    rows.hint("rebalance", "type_dir").write.mode("overwrite").partitionBy("type_dir").option("lineSep", "\n").text(path)
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
@@ -148,24 +140,14 @@ def raw_zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     configure(spark)
     objects = S.raw_objects(spark, tables_dir)
-    per_object = U.objects_from_bodies(spread(objects.select("object_key", "written_at", "body")))
-    validated = U.validate_events(U.explode_object_events(per_object))
-    events = validated.groupBy(F.to_date("written_at").alias("written_date")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("valid").alias("valid"),
-        F.count_if(~F.col("valid")).alias("quarantined"),
-    )
-    objs = objects.groupBy(F.to_date("written_at").alias("written_date")).agg(
-        F.count(F.lit(1)).alias("objects"),
-    )
-    coll = (
-        validated.where(F.col("collision"))
-        .groupBy(F.to_date("written_at").alias("written_date"))
-        .agg(F.count_distinct("object_key").alias("collision_objects"))
-    )
-    joined = objs.join(events, "written_date", "left").join(coll, "written_date", "left")
-    return joined.select(
-        "written_date",
-        "objects",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("events", "valid", "quarantined", "collision_objects")],
+    per_object = U.objects_from_bodies(by_key(objects.select("object_key", "written_at", "body"), "object_key"))
+    validated = U.validate_events(U.explode_object_events(per_object, keep_empty=True))
+    event = F.col("event_index").isNotNull()
+    first_row = F.coalesce(F.col("event_index"), F.lit(0)) == 0
+    return validated.groupBy(F.to_date("written_at").alias("written_date")).agg(
+        F.count_if(first_row).alias("objects"),
+        F.count_if(event).alias("events"),
+        F.count_if(event & F.col("valid")).alias("valid"),
+        F.count_if(event & ~F.col("valid")).alias("quarantined"),
+        F.count_if(first_row & F.col("collision")).alias("collision_objects"),
     )

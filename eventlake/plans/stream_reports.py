@@ -15,6 +15,7 @@ from eventlake.functions import text as X
 from eventlake.operators import curation as U
 from eventlake.operators import routing as R
 from eventlake.operators import sketches
+from eventlake.operators.publishing import MAX_RECORD_BYTES
 from eventlake.operators.ranking import top_n_per_group
 from eventlake.plans.common import integer_field, raw_records, routed_stream_records
 from eventlake.sources import tables as S
@@ -286,16 +287,13 @@ def payload_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     total and largest payload bytes, p50 and p99 bytes (within 1% relative error), and how
     many payloads exceed the output stream's record limit.
     """
-    from eventlake.operators.publishing import MAX_RECORD_BYTES
-
     raw = raw_records(spark, tables_dir).select("type_dir", F.octet_length("data").cast("double").alias("bytes"))
-    totals = raw.groupBy("type_dir").agg(
-        F.sum("bytes").cast("long").alias("total_bytes"),
-        F.max("bytes").cast("long").alias("max_bytes"),
-        F.count_if(F.col("bytes") > MAX_RECORD_BYTES).alias("over_limit"),
-    )
-    q = sketches.quantiles(raw, ["type_dir"], "bytes", {"p50_bytes": 0.5, "p99_bytes": 0.99})
-    joined = q.join(totals, "type_dir")
-    return joined.select(
+    totals = {
+        "total_bytes": (F.sum("bytes").cast("long"), F.sum),
+        "max_bytes": (F.max("bytes").cast("long"), F.max),
+        "over_limit": (F.count_if(F.col("bytes") > MAX_RECORD_BYTES), F.sum),
+    }
+    sizes = sketches.quantiles(raw, ["type_dir"], "bytes", {"p50_bytes": 0.5, "p99_bytes": 0.99}, also=totals)
+    return sizes.select(
         "type_dir", F.col("count").alias("records"), "total_bytes", "max_bytes", "p50_bytes", "p99_bytes", "over_limit"
     )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
 
 REQUIRED = ("event_type", "timestamp")
@@ -157,3 +158,34 @@ def curate_events(events: list, columns: list[tuple[str, str]], run_id: str, clo
                 row[name] = convert(fields.get(name), data_type)
         rows.append(row)
     return rows, reasons
+
+
+def raw_objects(rows, columns: list[tuple[str, str]], run_id: str, clock: dt.datetime):
+    """Per raw object: the object, its parsed events, its curated rows and the reasons of the others."""
+    out = []
+    for obj in rows:
+        events = []
+        for line in filter(str.strip, obj.body.split("\n")):
+            try:
+                events.append(loads(line))
+            except ValueError:
+                events.append(None)
+        out.append((obj, events, *curate_events(events, columns, run_id, clock)))
+    return out
+
+
+def utc(value: dt.datetime) -> dt.datetime:
+    """A collected timestamp, which comes in the machine's time zone, as UTC without zone."""
+    return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def assert_table(df, keys: int, expected: dict):
+    """``df`` has exactly the rows of ``expected``: the first ``keys`` columns to the other values."""
+    rows = [tuple(utc(v) if isinstance(v, dt.datetime) else v for v in r) for r in df.collect()]
+    got = {row[:keys]: row[keys:] for row in rows}
+    assert len(rows) == len(got)
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert len(got[key]) == len(values)
+        for a, b in zip(got[key], values):
+            assert a == b or (isinstance(b, float) and a is not None and math.isclose(a, b, rel_tol=1e-9)), (key, a, b)
