@@ -52,19 +52,12 @@ class RunContext:
         return RunContext(str(uuid.uuid4()), now)
 
 
-# Smallest shuffle partition adaptive execution merges down to. Rows here are costly to parse
-# and writes fan out over many partition folders, so small inputs keep several tasks; large
-# inputs are unaffected because their partitions are far above this size.
-MIN_PARTITION_SIZE = "128k"
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs rely on."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", MIN_PARTITION_SIZE)
     return spark
 
 
