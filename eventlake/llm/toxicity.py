@@ -1,8 +1,8 @@
 """Toxic language found by a misspelling-tolerant lexicon and judged by its surroundings.
 
 The lexicon is a trie of terms and word stems.  Every word of a text runs through Levenshtein
-automata intersected with that trie: one walk tells whether the word is a term with at most one
-edit.  Each hit is weighed by its context window: a term in quotation marks with no unquoted term
+automata intersected with that trie: one walk tells whether the word is a term, or starts with a
+stem, with at most one edit.  Each hit is weighed by its context window: a term in quotation marks with no unquoted term
 near it is cited rather than hurled at someone.
 """
 
@@ -29,6 +29,8 @@ CUT = 0.7
 # Shorter terms must be spelled exactly; one edit would turn them into other words.
 SHORTEST_MISSPELLED = 5
 STEM_LENGTHS = range(4, 10)
+# One edit like any other, but at the letter reached last.
+LAST = 2
 # Words on each side of a hit that make up its context, and what remains of a cited term's weight.
 WINDOW = 8
 CITED = 0.1
@@ -36,14 +38,22 @@ CITED = 0.1
 REMEMBERED = 200_000
 
 
+def any_last(stem: str) -> str:
+    """``ab?*`` for the stem ``abc*``."""
+    return stem[:-2] + "?*"
+
+
 class Lexicon:
     """Weighted terms; ``abc*`` stands for every word that starts with ``abc``.
 
     A weight is the logarithm of how much likelier the term is in a toxic text.  ``misspelled``
-    holds the weights of words one edit away from a term; it is low where ordinary words are
-    spelled almost like the term.
+    holds the weights of words one edit away from a term, or whose start is one edit away from a
+    stem; it is low where ordinary words are spelled almost like the
+    term.  Words that miss just the last letter of the stem ``abc*`` all start
+    with ``ab``, which is often common, so they have a weight of their own, named ``ab?*``.
 
-    The automaton's states are sets of (trie node, edits so far).  They are worked out when first
+    The automaton's states are sets of (trie node, edits so far), where ``LAST`` stands for one edit
+    that made the node's own letter.  They are worked out when first
     reached and kept, so a word costs one look-up for each character, and most words leave the
     automaton after a few.
     """
@@ -53,30 +63,28 @@ class Lexicon:
         self.misspelled = misspelled or {}
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
-        self.stems: dict[int, float] = {}
-        for term, weight in terms.items():
+        self.stems: dict[int, str] = {}
+        for term in terms:
             node = 0
             for letter in term.rstrip("*"):
                 if letter not in self.children[node]:
                     self.children.append({})
                     self.children[node][letter] = len(self.children) - 1
                 node = self.children[node][letter]
-            if term.endswith("*"):
-                self.stems[node] = weight
-            else:
-                self.ends[node] = term
+            (self.stems if term.endswith("*") else self.ends)[node] = term
         self.letters = {letter for node in self.children for letter in node}
         self._restart()
 
     def _restart(self) -> None:
         self.states: list[frozenset] = [self._closed({(0, 0)})]
+        self.begun: list[list[tuple[str, int]]] = [[]]  # stems that end in each state
         self.numbers = {self.states[0]: 0}
         self.moves: dict[tuple[int, str], int] = {}
         self.seen: dict[str, float] = {}
 
     def _closed(self, state: set) -> frozenset:
         """Adds the nodes reached if the word lacks a letter."""
-        skipped = {(child, 1) for node, edits in state if not edits for child in self.children[node].values()}
+        skipped = {(child, LAST) for node, edits in state if not edits for child in self.children[node].values()}
         return frozenset(state | skipped)
 
     def _next(self, number: int, letter: str) -> int:
@@ -89,28 +97,31 @@ class Lexicon:
         reached = set()
         for node, edits in self.states[number]:
             if letter in self.children[node]:
-                reached.add((self.children[node][letter], edits))
+                reached.add((self.children[node][letter], min(edits, 1)))
             if not edits:
                 reached.add((node, 1))  # a letter too many
-                reached.update((child, 1) for child in self.children[node].values())  # a wrong letter
+                reached.update((child, LAST) for child in self.children[node].values())  # a wrong letter
         state = self._closed(reached)
         if state not in self.numbers:
             self.numbers[state] = len(self.states) if state else -1
             self.states.append(state)
+            begun = [(self.stems[node], edits) for node, edits in state if node in self.stems]
+            self.begun.append([(any_last(stem) if edits == LAST else stem, edits) for stem, edits in begun])
         return self.numbers[state]
 
     def almost(self, word: str) -> list[str]:
-        """The terms that ``word`` misses by one edit; none if it is a term itself."""
+        """The terms that ``word`` misses by one edit; none if it matches a term as it is."""
         found = self._matches(word)
         return [] if any(not edits for _, edits in found) else [term for term, _ in found]
 
     def _matches(self, word: str) -> list[tuple[str, int]]:
-        number = 0
+        number, found = 0, []
         for letter in word:
             number = self._next(number, letter)
             if number < 0:
-                return []
-        return [(self.ends[node], edits) for node, edits in self.states[number] if node in self.ends]
+                return found
+            found += self.begun[number]
+        return found + [(self.ends[node], edits) for node, edits in self.states[number] if node in self.ends]
 
     def weight(self, word: str) -> float:
         """The weight of the best term that the lower-case ``word`` matches, or 0."""
@@ -122,12 +133,7 @@ class Lexicon:
         return known
 
     def _weigh(self, word: str) -> float:
-        best, node = 0.0, 0
-        for letter in word:
-            node = self.children[node].get(letter)
-            if node is None:
-                break
-            best = max(best, self.stems.get(node, 0.0))
+        best = 0.0
         for term, edits in self._matches(word):
             best = max(best, self.misspelled.get(term, 0.0) if edits else self.terms[term])
         return best
@@ -242,11 +248,16 @@ def telling_terms(texts: DataFrame, toxic: int, clean: int, size: int) -> list[t
     return [(r["term"], r["a"], r["b"]) for r in best.limit(size).collect()]
 
 
+def may_be_misspelled(term: str) -> bool:
+    return len(term.rstrip("*")) >= SHORTEST_MISSPELLED
+
+
 def choose_terms(found: list[tuple[str, int, int]], odds: float) -> dict[str, float]:
     """Weights of the terms, strongest first, without those that a stronger one already covers.
 
-    Of a word and its starts with equal counts the word stays: only whole words allow for typing
-    errors.
+    Of a word and its starts with equal counts the word stays: its misspellings are easier to tell
+    from other words.  A stem too short to be misspelled leaves longer terms in for their
+    misspellings, at no more than its own weight.
     """
     counts = {term: (a, b) for term, a, b in found}
     kept: dict[str, float] = {}
@@ -255,14 +266,18 @@ def choose_terms(found: list[tuple[str, int, int]], odds: float) -> dict[str, fl
         whole = [w for w in counts if term.endswith("*") and not w.endswith("*") and w.startswith(root)]
         if any(counts[w][0] >= 0.9 * a for w in whole):
             continue
-        if not any(root.startswith(k.rstrip("*")) or k.startswith(root) for k in kept if k != term):
-            kept[term] = max(0.0, math.log((a + 0.5) / (b + 0.5) * odds))
+        covers = [k for k in kept if root.startswith(k.rstrip("*"))]
+        needed = may_be_misspelled(term) and not any(map(may_be_misspelled, covers))
+        if (needed or not covers) and not any(k.startswith(root) for k in kept):
+            kept[term] = min([max(0.0, math.log((a + 0.5) / (b + 0.5) * odds)), *map(kept.get, covers)])
     return kept
 
 
 def misspelled_weights(texts: DataFrame, terms: dict[str, float], odds: float) -> dict[str, float]:
-    """For each whole term, the weight of words one edit away, from the texts that hold such words."""
-    lenient = [term for term in terms if not term.endswith("*") and len(term) >= SHORTEST_MISSPELLED]
+    """For each term, the weight of words that miss it by one edit, from the texts that hold such words."""
+    lenient = {term: weight for term, weight in terms.items() if may_be_misspelled(term)}
+    for stem in [term for term in lenient if term.endswith("*")]:
+        lenient[any_last(stem)] = max(lenient.get(any_last(stem), 0.0), terms[stem])
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         exact, tally = Lexicon(terms), Counter()
@@ -276,8 +291,8 @@ def misspelled_weights(texts: DataFrame, terms: dict[str, float], odds: float) -
     counted = texts.mapInPandas(count, "term string, toxic int, texts long").groupBy("term", "toxic")
     met = {(r["term"], r["toxic"]): r["n"] for r in counted.agg(F.sum("texts").alias("n")).collect()}
     return {
-        t: min(terms[t], max(0.0, math.log((met.get((t, 1), 0) + 1.0) / (met.get((t, 0), 0) + 0.1) * odds)))
-        for t in lenient
+        t: min(most, max(0.0, math.log((met.get((t, 1), 0) + 1.0) / (met.get((t, 0), 0) + 0.1) * odds)))
+        for t, most in lenient.items()
     }
 
 
