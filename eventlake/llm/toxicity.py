@@ -2,8 +2,8 @@
 
 The lexicon is a trie of terms and word stems.  Every word of a text runs through Levenshtein
 automata intersected with that trie: one walk tells whether the word is a term, or starts with a
-stem, with at most one edit.  Each hit is weighed by its context window: a term in quotation marks with no unquoted term
-near it is cited rather than hurled at someone.
+stem, with at most one edit.  Each hit is weighed by its context window: a term in quotation marks
+with no unquoted term near it is cited rather than hurled at someone.
 """
 
 from __future__ import annotations
@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from eventlake.llm.logistic import fit_logistic, sigmoid
 
 WORD = re.compile(r"[^\W_]+")
-QUOTES = re.compile(r"[\"“”„«»]")
+# A quotation stands between two marks of a kind in the same line, at most so many characters apart.
+# By the blanks around them, marks that only close (5" wide) or only open are told from pairs.
+LONGEST_QUOTATION = 400
+QUOTATION = re.compile(
+    r"""(?:(?<!\S)"|(?<!\w)"(?=\S)) [^"\n]{1,N} (?:(?<=\S)"(?!\w)|"(?!\S))
+    | [“„”] (?=\S) [^“„”\n]{1,N} (?<=\S) [“”] (?!\w)
+    | « [^«»\n]{1,N} »
+    | (?<!\w) » (?=\S) [^«»\n]{1,N} (?<=\S) « (?!\w)""".replace("N", str(LONGEST_QUOTATION)),
+    re.VERBOSE,
+)
 # Documents at or above this score count as toxic.
 CUT = 0.7
 # Shorter terms must be spelled exactly; one edit would turn them into other words.
@@ -48,14 +57,13 @@ class Lexicon:
 
     A weight is the logarithm of how much likelier the term is in a toxic text.  ``misspelled``
     holds the weights of words one edit away from a term, or whose start is one edit away from a
-    stem; it is low where ordinary words are spelled almost like the
-    term.  Words that miss just the last letter of the stem ``abc*`` all start
-    with ``ab``, which is often common, so they have a weight of their own, named ``ab?*``.
+    stem; it is low where ordinary words are spelled almost like the term.  Words that miss just the
+    last letter of the stem ``abc*`` all start with ``ab``, which is often common, so they have a
+    weight of their own, named ``ab?*``.
 
     The automaton's states are sets of (trie node, edits so far), where ``LAST`` stands for one edit
-    that made the node's own letter.  They are worked out when first
-    reached and kept, so a word costs one look-up for each character, and most words leave the
-    automaton after a few.
+    that made the node's own letter.  They are worked out when first reached and kept, so a word costs
+    one look-up for each character, and most words leave the automaton after a few.
     """
 
     def __init__(self, terms: dict[str, float], misspelled: dict[str, float] | None = None):
@@ -143,13 +151,13 @@ class Lexicon:
         lower = (text or "").lower()
         if not any(map(self.weight, set(WORD.findall(lower)))):
             return [1.0, 0.0, 0.0, 0.0, 0.0]
-        marks = [m.start() for m in QUOTES.finditer(lower)]
-        hits, mark, words = [], 0, 0
+        quotations = [m.span() for m in QUOTATION.finditer(lower)]
+        hits, near, words = [], 0, 0
         for match in WORD.finditer(lower):
             if weight := self.weight(match[0]):
-                while mark < len(marks) and marks[mark] < match.start():
-                    mark += 1
-                hits.append((words, weight, mark % 2 == 1 and mark < len(marks)))
+                while near < len(quotations) and quotations[near][1] <= match.start():
+                    near += 1
+                hits.append((words, weight, near < len(quotations) and quotations[near][0] < match.start()))
             words += 1
         weights = in_context(hits)
         return [1.0, 1.0, math.sqrt(sum(weights)), max(weights), math.log(words)]
