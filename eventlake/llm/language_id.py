@@ -7,10 +7,10 @@ known.  The word scores add up over the whole text.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,9 @@ from eventlake.llm.prefix_sums import hashed_unit
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 WORD = re.compile(r"[^\W\d_]+")
-# Words whose scores a worker remembers; beyond that it starts anew.
+# Words, and scores of words, that a worker remembers; beyond that it starts anew.
 REMEMBERED = 200_000
+REMEMBERED_SCORES = 20_000_000
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -33,28 +34,48 @@ def grams_of(word: str, n: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies per language, of words (table 0) and of n-grams (table n)."""
+    """Log frequencies per language, of words (table 0) and of n-grams (table n).
+
+    Most entries occur in few languages.  So a table holds ``rare``, the scores of what a language
+    lacks, and for each entry only the languages that have it and what they score above that.
+    """
 
     def __init__(self, languages: list[str], counts: dict[int, dict[str, dict[str, int]]]):
         self.languages = languages
         self.rows: list[dict[str, int]] = []
-        self.scores: list[np.ndarray] = []
+        self.rare: list[np.ndarray] = []
+        self.starts: list[list[int]] = []
+        self.having: list[np.ndarray] = []
+        self.above: list[np.ndarray] = []
+        place = {lang: number for number, lang in enumerate(languages)}
         for n in range(LONGEST_GRAM + 1):
             table = counts.get(n, {})
-            times = np.array([[c.get(lang, 0) for lang in languages] for c in table.values()], dtype=float)
-            times = times.reshape(len(table), len(languages))
+            having = np.fromiter((place[lang] for c in table.values() for lang in c), dtype=np.int32)
+            times = np.fromiter((t for c in table.values() for t in c.values()), dtype=float)
+            total = np.bincount(having, weights=times, minlength=len(languages))
             self.rows.append({key: row for row, key in enumerate(table)})
-            self.scores.append(np.log(times + 0.5) - np.log(times.sum(axis=0) + len(table) + 1.0))
+            self.rare.append(np.log(0.5) - np.log(total + len(table) + 1.0))
+            self.starts.append([0, *accumulate(map(len, table.values()))])
+            self.having.append(having)
+            self.above.append(np.log(times + 0.5) - np.log(0.5))
         self.nothing = np.zeros(len(languages))
 
+    def mean_scores(self, n: int, rows: list[int]) -> np.ndarray:
+        starts, having, above = self.starts[n], self.having[n], self.above[n]
+        scores = np.zeros(len(self.languages))
+        for row in rows:
+            entry = slice(starts[row], starts[row + 1])
+            scores[having[entry]] += above[entry]
+        return scores / len(rows) + self.rare[n]
+
     def word_scores(self, word: str) -> np.ndarray:
         known = self.rows[0].get(word)
         if known is not None:
-            return self.scores[0][known]
+            return self.mean_scores(0, [known])
         for n in range(LONGEST_GRAM, 0, -1):
             found = [row for row in map(self.rows[n].get, grams_of(word, n)) if row is not None]
             if found:
-                return self.scores[n][found].mean(axis=0)
+                return self.mean_scores(n, found)
         return self.nothing
 
 
@@ -64,6 +85,7 @@ class Identifier:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.seen: dict[str, np.ndarray | None] = {}
+        self.most = min(REMEMBERED, REMEMBERED_SCORES // max(1, len(model.languages)))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
@@ -71,7 +93,7 @@ class Identifier:
         scores, times = [], []
         for word, count in words.items():
             if word not in self.seen:
-                if len(self.seen) >= REMEMBERED:
+                if len(self.seen) >= self.most:
                     self.seen.clear()
                 self.seen[word] = self.model.word_scores(word) if any(map(str.isalpha, word)) else None
             score = self.seen[word]
@@ -85,18 +107,14 @@ class Identifier:
         return self.model.languages[best], float(1.0 / np.exp(np.maximum(total - total[best], -700)).sum())
 
 
-def fit_languages(
-    documents: DataFrame, sample: int = 20_000, entries: int = 40_000, languages: int = 200
-) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``sample`` documents at most.
+def fit_languages(documents: DataFrame, sample: int = 20_000, entries: int = 10_000) -> LanguageModel:
+    """Learn every language from ``text`` and ``lang`` of about ``sample`` documents at most.
 
-    ``entries`` bounds each table: the most frequent words and the most frequent n-grams of each
-    length are kept, shared out evenly over the languages.  Only the ``languages`` most frequent
-    languages are learned.  Rows without text or language teach nothing.
+    Of each language the ``entries`` most frequent words are kept, and as many n-grams of each
+    length, however many languages there are.  Rows without text or language teach nothing.
     """
     known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    per_lang = {r["lang"]: r["count"] for r in frequent}
+    per_lang = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not per_lang:
         return LanguageModel([], {})
     quota = sample / len(per_lang)
@@ -127,11 +145,10 @@ def fit_languages(
 
     counted = drawn.mapInPandas(count, "n int, lang string, key string, times long")
     counted = counted.groupBy("n", "lang", "key").agg(F.sum("times").alias("times")).where("times > 1 OR n > 0")
-    most = math.ceil(entries / len(per_lang))
     ranked = Window.partitionBy("n", "lang").orderBy(F.desc("times"), "key")
-    kept = counted.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most)
+    kept = counted.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= entries)
     tables: dict[int, dict[str, dict[str, int]]] = {}
-    for row in kept.collect():
+    for row in kept.select("n", "lang", "key", "times").toLocalIterator():
         tables.setdefault(row["n"], {}).setdefault(row["key"], {})[row["lang"]] = row["times"]
     return LanguageModel(sorted(per_lang), tables)
 
