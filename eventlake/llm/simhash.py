@@ -168,11 +168,12 @@ def group_near_duplicates(
 def keep_one_of_each(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
     """The documents without near-duplicates: of each component the one with the smallest id stays.
 
-    Rows that repeat the id of a document are copies of it and go, too.  Rows without id can't be told
-    apart by it and all stay.
+    Id and text together name a document, so different texts that share an id both stay, and copies
+    without id go.  A document without id stays only if no near-duplicate has one.
     """
-    groups = group_near_duplicates(documents.where("doc_id IS NOT NULL"), shingle, most_bits)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
-    single = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return single.unionAll(rows.where("doc_id IS NULL")).select("document.*")
+    name = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = group_near_duplicates(documents.select(name.alias("doc_id"), "text"), shingle, most_bits)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("name")).distinct()
+    # Equal rows go first: many copies of one document would otherwise meet in one task of the join.
+    single = documents.select(name.alias("name"), F.struct("*").alias("document")).dropDuplicates(["name"])
+    return single.join(copies, "name", "left_anti").select("document.*")

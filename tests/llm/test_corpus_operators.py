@@ -57,10 +57,17 @@ def test_near_duplicate_groups_of_odd_texts(spark):
     found = {(r.doc_id, r.component_id) for r in simhash.group_near_duplicates(frame).collect()}
     assert found == {(0, 0), (1, 0), (2, 2), (3, 2), (4, 2), (5, 5), (6, 5), (7, 7), (8, 8), (None, 5), (None, None)}
     kept = simhash.keep_one_of_each(frame)
-    assert Counter(r.doc_id for r in kept.collect()) == {0: 1, 2: 1, 5: 1, 7: 1, 8: 1, None: 2} and kept.columns == frame.columns
+    assert Counter(r.doc_id for r in kept.collect()) == {0: 1, 2: 1, 5: 1, 7: 1, 8: 1, None: 1} and kept.columns == frame.columns
     assert simhash.group_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_stay_and_copies_without_id_go(spark):
+    one, two, three = ("".join(f"{word}{n} " for n in range(40)) for word in ("red", "green", "blue"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, three), (None, "alone here"), (None, "alone here")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (2, two), (3, three), (None, "alone here")])
+
+
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "BINS", 16)
