@@ -25,6 +25,8 @@ WORD = re.compile(r"[^\W\d_]+")
 # Words, and scores of words, that a worker remembers; beyond that it starts anew.
 REMEMBERED = 200_000
 REMEMBERED_SCORES = 20_000_000
+# Scores of a table that are laid out in full at most.
+LAID_OUT = 4_000_000
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -37,7 +39,8 @@ class LanguageModel:
     """Log frequencies per language, of words (table 0) and of n-grams (table n).
 
     Most entries occur in few languages.  So a table holds ``rare``, the scores of what a language
-    lacks, and for each entry only the languages that have it and what they score above that.
+    lacks, and for each entry only the languages that have it and what they score above that.  With few
+    languages the scores are also laid out in full, which is faster to read.
     """
 
     def __init__(self, languages: list[str], counts: dict[int, dict[str, dict[str, int]]]):
@@ -47,6 +50,7 @@ class LanguageModel:
         self.starts: list[list[int]] = []
         self.having: list[np.ndarray] = []
         self.above: list[np.ndarray] = []
+        self.full: list[np.ndarray | None] = []
         place = {lang: number for number, lang in enumerate(languages)}
         for n in range(LONGEST_GRAM + 1):
             table = counts.get(n, {})
@@ -58,9 +62,16 @@ class LanguageModel:
             self.starts.append([0, *accumulate(map(len, table.values()))])
             self.having.append(having)
             self.above.append(np.log(times + 0.5) - np.log(0.5))
+            full = None
+            if len(table) * len(languages) <= LAID_OUT:
+                full = np.tile(self.rare[n], (len(table), 1))
+                full[np.repeat(np.arange(len(table)), np.diff(self.starts[n])), having] += self.above[n]
+            self.full.append(full)
         self.nothing = np.zeros(len(languages))
 
     def mean_scores(self, n: int, rows: list[int]) -> np.ndarray:
+        if self.full[n] is not None:
+            return self.full[n][rows[0]] if len(rows) == 1 else self.full[n][rows].mean(axis=0)
         starts, having, above = self.starts[n], self.having[n], self.above[n]
         scores = np.zeros(len(self.languages))
         for row in rows:
