@@ -76,9 +76,11 @@ def mix_sources(
         F.col("doc_id"),
         source_key(F.col("source")).alias("source_key"),
         word_count(F.col("text")).alias("size"),
-        hashed_unit(SEED, F.col("doc_id")).alias("unit"),
+        F.xxhash64("text").alias("text_hash"),
+        hashed_unit(SEED, F.col("doc_id"), F.xxhash64("text")).alias("unit"),
     )
-    placed = with_running_total(named, ["source_key"], "unit", ["doc_id", "size"], "size", bucket_count(documents.count()))
+    ties = ["doc_id", "size", "text_hash"]
+    placed = with_running_total(named, ["source_key"], "unit", ties, "size", bucket_count(documents.count()))
     placed = placed.withColumnRenamed("group_total", "source_size")
     sources = named.groupBy("source_key").agg(F.sum("size").alias("source_size")).join(schedule, "source_key")
     targets = source_targets(sources, share, most_repeats).drop("source_size")

@@ -117,7 +117,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sharding.stored_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
     )
-    placed = sharding.assign_shards(measured, 40)
+    placed = sharding.assign_shards(measured, 40, content="text_crc32")
     return placed.select(
         "document.doc_id",
         "document.size",

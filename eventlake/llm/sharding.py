@@ -23,12 +23,12 @@ def stored_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long")
 
 
-def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int, content: str = "text") -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard) to each row.
 
     The result holds the row in ``document``.  Shards differ by one row at most.  A null source is a
-    source of its own; rows that repeat a ``doc_id`` are spread by their text, and equal rows are
-    interchangeable.
+    source of its own; rows that repeat a ``doc_id`` or have none are spread by the column
+    ``content``, and rows equal in both are interchangeable.
     """
     buckets = bucket_count(total := documents.count())
     rows = documents.select(
@@ -36,12 +36,14 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
         F.col("doc_id"),
         source_key(F.col("source")).alias("source_key"),
         F.lit(1).cast("long").alias("one"),
-        hashed_unit(SEED, F.col("doc_id")).alias("unit"),
+        F.xxhash64(content).alias("content_hash"),
+        hashed_unit(SEED, F.col("doc_id"), F.xxhash64(content)).alias("unit"),
     )
-    ranked = with_running_total(rows, ["source_key"], "unit", ["doc_id"], "one", buckets)
+    ranked = with_running_total(rows, ["source_key"], "unit", ["doc_id", "content_hash"], "one", buckets)
     share = (F.col("before") + 0.5) / F.col("group_total")
-    mixed = ranked.select("document", "doc_id", "source_key", "one", share.alias("share"), F.lit(0).alias("all"))
-    placed = with_running_total(mixed, ["all"], "share", ["source_key", "doc_id"], "one", buckets)
+    ties = ["source_key", "doc_id", "content_hash"]
+    mixed = ranked.select("document", *ties, "one", share.alias("share"), F.lit(0).alias("all"))
+    placed = with_running_total(mixed, ["all"], "share", ties, "one", buckets)
     shard = F.floor(F.col("before") * shards / total)
     start = F.ceil(shard * total / shards)
     return placed.select("document", shard.cast("int").alias("shard"), (F.col("before") - start).alias("slot"))

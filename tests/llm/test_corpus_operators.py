@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventlake.llm import components, mixing, sharding, simhash, tool_calls, vector_search
+from eventlake.llm.prefix_sums import with_running_total
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
 
@@ -142,6 +143,21 @@ def test_shards_have_equal_counts_and_mixture(spark):
     assert sharding.assign_shards(frame.limit(0), 7).count() == 0
 
 
+def test_rows_without_id_are_spread_by_their_text(spark, monkeypatch):
+    rows = [(None, f"text {n}", "en", "a", 1, "old") for n in range(200)]
+    frame, units = spark.createDataFrame(rows, DOCUMENTS), []
+
+    def watched(rows, group, unit, *rest):
+        units.append(rows.select(unit).distinct().count())
+        return with_running_total(rows, group, unit, *rest)
+
+    for module in (sharding, mixing):
+        monkeypatch.setattr(module, "with_running_total", watched)
+    sharding.assign_shards(frame, 7)
+    mixing.mix_sources(frame, corpus_pipeline.curriculum(frame))
+    assert units == [200, 200, 200]
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     schemas = {"find": {"properties": {"q": "string", "n": "integer"}, "required": ["q"]}}
     calls = [
