@@ -5,11 +5,13 @@ Every job takes ``(spark, tables_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm import decontamination, language_id, learning, mixing, quality, sharding, simhash, toxicity
-from eventlake.llm import url_filter, vector_search
+from eventlake.llm import decontamination, filter_audit, language_id, learning, mixing, quality, repeats, sharding
+from eventlake.llm import simhash, toxicity, url_filter, vector_codes, vector_search
 from eventlake.sources.tables import read_table
 
 URL_RULES = (
@@ -127,3 +129,28 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that also start elsewhere."""
+    left = repeats.without_repeats(read_table(spark, tables_dir, "documents"))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).cast("long")
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_text_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How five text filters overlap in each source, for every order they can be applied in."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with the error this makes and the error of all vectors of its label."""
+    vectors = vector_codes.usable_vectors(read_table(spark, tables_dir, "embeddings"), 1024.0, "label")
+    coded, codebooks = vector_codes.encode_vectors(vectors)
+    numbers = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    error = F.aggregate("gaps", F.lit(0).cast("long"), lambda total, gap: total + gap)
+    coded = coded.select("vec_id", "label", vector_codes.code_text(F.col("codes")).alias("code"), error.alias("error"))
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label")))
+    digest = hashlib.sha256(numbers.encode()).hexdigest()
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
