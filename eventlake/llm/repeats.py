@@ -14,6 +14,7 @@ each over all that was inserted before.  Pieces keep the rounds to ``WIDTH``, wh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,12 @@ BEFORE = LENGTH - GRAM
 WIDTH = BEFORE + LENGTH
 # Fills a piece beyond either end of its text; no UTF-8 text holds this byte.
 OUTSIDE = b"\xff"
-# Pieces that are ordered together at most; larger groups are divided by more of their text.
-CROWD = 4_096
+# Pieces with one anchor that are ordered together at most; larger groups are divided by more of their text.
+CROWD = 30_000
+# Pieces of small groups that are ordered in one go.
+TOGETHER = 8_192
 KEY = ["key_a", "key_b"]
-PLACE = "key_a long, key_b long, at int"
+PLACE = "key_a long, key_b long, at int, size int"
 SPAN = "key_a long, key_b long, start int, end int"
 
 
@@ -124,88 +127,89 @@ def repeated_spans(documents: DataFrame, text: str = "text") -> DataFrame:
                 }
             )
 
-    listed = texts.mapInPandas(list_anchors, f"{PLACE}, size int, gram long, around long")
+    listed = texts.mapInPandas(list_anchors, f"{PLACE}, gram long, around long")
     listed.write.parquet(f"{folder}/anchors")
     listed = spark.read.parquet(f"{folder}/anchors")
-    place = F.struct(*KEY, "at")
-    pieces = listed.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(place).alias("place"))
+    pieces = listed.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct(*KEY, "at")).alias("place"))
     pieces.write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
 
     # Where all the text around an anchor occurs twice, there is nothing left to compare.
     twice = listed.join(pieces.where("times > 1").select("gram", "around"), ["gram", "around"], "left_semi")
-    start, end = F.greatest(F.lit(0), F.col("at") - BEFORE), F.least("size", F.col("at") + LENGTH)
-    whole = twice.select(*KEY, start.alias("start"), end.alias("end"))
+    whole = twice.select(*KEY, *_covered(F.lit(0), F.lit(BEFORE)))
 
     varied = pieces.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
     sought = pieces.join(varied, "gram", "left_semi").select("place.*", "gram", (F.col("times") == 1).alias("open"))
     wanted = sought.groupBy(*KEY).agg(F.collect_list(F.struct("at", "gram", "open")).alias("places"))
-    # Rows equal in both keys are copies; one of them is enough to cut pieces from.
     cut = wanted.join(texts, KEY).select(*KEY, "text", "places").mapInPandas(
         _cut_pieces, f"{PLACE}, key long, open boolean, piece binary"
     )
-    cut.dropDuplicates([*KEY, "at"]).write.parquet(f"{folder}/cut")
+    cut.write.parquet(f"{folder}/cut")
     return whole.unionAll(_compare(spark.read.parquet(f"{folder}/cut"), f"{folder}/crowds"))
 
 
 def _cut_pieces(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns, rows = ["key_a", "key_b", "at", "key", "open", "piece"], []
+    columns, rows = ["key_a", "key_b", "at", "size", "key", "open", "piece"], []
     for part in parts:
         for key_a, key_b, text, places in part.itertuples(index=False):
             wide = padded(text)
             for place in places:
-                rows.append((key_a, key_b, place["at"], place["gram"], place["open"], piece_at(wide, place["at"])))
+                at, gram, is_open = place["at"], place["gram"], place["open"]
+                rows.append((key_a, key_b, at, len(text), gram, is_open, piece_at(wide, at)))
                 if len(rows) == 10_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
     yield pd.DataFrame(rows, columns=columns)
 
 
+def _covered(low: Column, high: Column) -> tuple[Column, Column]:
+    """The range of the text that a piece's stretches starting from ``low`` to ``high`` cover."""
+    first = F.col("at") - BEFORE
+    return F.greatest(F.lit(0), first + low).alias("start"), F.least("size", first + high + LENGTH).alias("end")
+
+
 def _compare(pieces: DataFrame, folder: str) -> DataFrame:
     """Ranges covered by repeated stretches, for all pieces that are ``open``.
 
     Pieces meet those with the same ``key``.  Where more than ``CROWD`` do, the starts in question
-    are halved, and each half's pieces are told apart by all the text that its stretches share; that
-    goes on until groups are small or a single start is left, whose stretches are then equal.
+    are halved, and each half's pieces are told apart by all the text that its stretches share.  Of
+    pieces that are alike in all the text of a half, one goes on: the others' stretches are settled.
     """
     spark, turn = pieces.sparkSession, 0
     found = []
     left = pieces.withColumns({"low": F.lit(0), "high": F.lit(BEFORE)})
     while True:
-        sizes = left.groupBy("key").count().where("count > 1")
-        sizes.write.parquet(f"{folder}/{turn}/sizes")
+        turn += 1
+        left.groupBy("key").count().where("count > 1").write.parquet(f"{folder}/{turn}/sizes")
         sizes = spark.read.parquet(f"{folder}/{turn}/sizes")
+        small = sizes.where(F.col("count") <= CROWD).select("key")
+        found.append(_ordered(left.join(small, "key", "left_semi")))
         crowds = sizes.where(F.col("count") > CROWD).select("key")
         if crowds.isEmpty():
-            return _union([*found, _ordered(left.join(sizes.select("key"), "key", "left_semi"))])
-        calm = left.join(sizes.where(F.col("count") <= CROWD).select("key"), "key", "left_semi")
-        found.append(_ordered(calm))
-        # One key for thousands of pieces: few enough to broadcast.
-        crowded = left.join(F.broadcast(crowds), "key", "left_semi")
-        equal = crowded.where("low = high AND open")
-        found.append(equal.select(*KEY, (F.col("at") - BEFORE + F.col("low")).alias("start"), (F.col("at") - BEFORE + F.col("low") + LENGTH).alias("end")))
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        halves = F.array(
-            F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high"))
-        )
-        divided = crowded.where("low < high").select(*KEY, "at", "open", "piece", F.explode(halves).alias("half"))
-        divided = divided.select(*KEY, "at", "open", "piece", "half.*").withColumn("shared", _shared())
-        inside = divided.where(~F.contains("shared", F.lit(OUTSIDE)))
-        turn += 1
-        inside.select(*KEY, "at", F.xxhash64("shared", "low").alias("key"), "open", "piece", "low", "high").write.parquet(f"{folder}/{turn}/left")
-        left = spark.read.parquet(f"{folder}/{turn}/left")
-
-
-def _shared() -> Column:
-    """What all stretches of a piece that start from ``low`` to ``high`` have in common."""
-    return F.expr(f"substring(piece, high + 1, {LENGTH} - high + low)")
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    first, *others = frames
-    for frame in others:
-        first = first.unionAll(frame)
-    return first
+            return reduce(DataFrame.unionAll, found)
+        # One key for tens of thousands of pieces: few enough to broadcast.
+        _halved(left.join(F.broadcast(crowds), "key", "left_semi")).write.parquet(f"{folder}/{turn}/halves")
+        halves = spark.read.parquet(f"{folder}/{turn}/halves")
+        name = ["key", "whole"]
+        alike = halves.groupBy(*name).agg(F.count("*").alias("times"), F.min(F.struct(*KEY, "at")).alias("place"))
+        settled = halves.where("open").join(alike.where("times > 1").select(*name), name, "left_semi")
+        found.append(settled.select(*KEY, *_covered(F.col("low"), F.col("high"))))
+        left = halves.join(alike.select(*name, "times", "place.*"), [*KEY, "at", *name])
+        left = left.withColumn("open", F.expr("open AND times = 1")).drop("whole", "times")
+
+
+def _halved(pieces: DataFrame) -> DataFrame:
+    """Both halves of the starts of each piece; ``key`` names what a half's stretches share, ``whole`` all they cover."""
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    halves = F.array(
+        F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high"))
+    )
+    kept = [*KEY, "at", "size", "open", "piece"]
+    divided = pieces.select(*kept, F.explode(halves).alias("half")).select(*kept, "half.*")
+    shared = F.expr(f"substring(piece, high + 1, {LENGTH} - high + low)")
+    whole = F.expr(f"substring(piece, low + 1, {LENGTH} + high - low)")
+    inside = divided.where(F.col("low") <= F.col("high")).where(~F.contains(shared, F.lit(OUTSIDE)))
+    return inside.withColumns({"key": F.xxhash64(shared, "low"), "whole": F.xxhash64("low", whole)})
 
 
 def _ordered(pieces: DataFrame) -> DataFrame:
@@ -214,12 +218,16 @@ def _ordered(pieces: DataFrame) -> DataFrame:
     def order(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _whole_groups(parts):
             rows = np.frombuffer(b"".join(part["piece"]), dtype=np.uint8).reshape(-1, WIDTH)
-            found = repeated_starts(rows)
-            columns = np.arange(BEFORE + 1)
-            found &= (columns >= part["low"].to_numpy()[:, None]) & (columns <= part["high"].to_numpy()[:, None])
+            low, high = (part[c].to_numpy()[:, None] for c in ("low", "high"))
+            # Two halves of one piece may meet here; blanking what each doesn't cover keeps them apart.
+            columns = np.arange(WIDTH)
+            found = repeated_starts(np.where((columns >= low) & (columns < high + LENGTH), rows, np.uint8(OUTSIDE[0])))
+            columns = columns[: BEFORE + 1]
+            found &= (columns >= low) & (columns <= high)
             # A stretch that reaches beyond its text is none, though another may look alike.
-            outside = np.cumsum(np.pad(rows == OUTSIDE[0], ((0, 0), (1, 0))), axis=1, dtype=np.int32)
-            found &= (outside[:, LENGTH:] == outside[:, : BEFORE + 1]) & part["open"].to_numpy()[:, None]
+            starts = part["at"].to_numpy()[:, None] - BEFORE + columns
+            found &= (starts >= 0) & (starts + LENGTH <= part["size"].to_numpy()[:, None])
+            found &= part["open"].to_numpy()[:, None]
             steps = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (row, first), (_, last) = np.nonzero(steps == 1), np.nonzero(steps == -1)
             at = part["at"].to_numpy()[row] - BEFORE
@@ -239,7 +247,7 @@ def _whole_groups(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         waiting = part if waiting is None else pd.concat([waiting, part], ignore_index=True)
         done = int(np.searchsorted(waiting["key"].to_numpy(), waiting["key"].iloc[-1]))
-        if done >= CROWD:
+        if done >= TOGETHER:
             yield waiting.iloc[:done]
             waiting = waiting.iloc[done:]
     if waiting is not None and len(waiting):
