@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.operators import routing as R
 from eventlake.session import configure, workspace
 from eventlake.sinks import lake as L
+from eventlake.sinks.loads import committed, new_input, run_load
 from eventlake.sources import tables as S
 
 
@@ -16,28 +17,29 @@ def routed_pushed_records(batches: DataFrame) -> DataFrame:
 
 
 def ingest_batches(batches: DataFrame, lake: str) -> DataFrame:
-    """Append the records of new batches to the raw zone and dead letters; their routed records.
+    """Append the records of new batches to the raw zone and dead letters; all routed records so far.
 
-    A batch delivered again adds nothing.  The records processed and failed per batch are written to
-    ``outcomes``.
+    A batch delivered again adds nothing, and a call that stopped halfway counts as if never made.
+    The records processed and failed per batch are written to ``outcomes``.
     """
-    fresh = L.new_input(batches, ["batch_id"], lake)
-    load_id = L.input_digest(fresh.select("batch_id").distinct(), ["batch_id"])
-    routed = R.route_pushed_records(R.explode_pushed_batches(fresh, keep_empty=True))
-    routed = routed.withColumn(L.LOAD, F.lit(load_id))
-    everything = L.cached(routed)
-    cached = everything.where(F.col("position").isNotNull())
-    try:
-        L.write_concurrently(
-            lambda: outcomes_of(everything).write.mode("overwrite").parquet(f"{lake}/outcomes/{L.LOAD}_id={load_id}"),
-            lambda: cached.drop("event").write.mode("overwrite").parquet(f"{lake}/routed/{L.LOAD}_id={load_id}"),
-            lambda: L.write_raw_zone(cached.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD)),
-            lambda: L.write_dead_letters(cached, f"{lake}/dead_letters", F.col(L.LOAD)),
-        )
-        L.mark_loaded(everything, ["batch_id"], lake, load_id)
-    finally:
-        everything.unpersist()
-    return batches.sparkSession.read.parquet(f"{lake}/routed")
+    fresh = new_input(batches, ["batch_id"], lake, "pushed_batches")
+
+    def write(load_id: str) -> None:
+        everything = L.cached(R.route_pushed_records(R.explode_pushed_batches(fresh, keep_empty=True)))
+        routed = everything.where(F.col("position").isNotNull())
+        load = F.lit(load_id)
+        try:
+            L.write_concurrently(
+                lambda: outcomes_of(everything).write.parquet(f"{lake}/outcomes/{L.LOAD}={load_id}"),
+                lambda: routed.drop("event").write.parquet(f"{lake}/routed/{L.LOAD}={load_id}"),
+                lambda: L.write_raw_zone(routed.where(F.col("route") == "raw"), f"{lake}/raw", load),
+                lambda: L.write_dead_letters(routed, f"{lake}/dead_letters", load),
+            )
+        finally:
+            everything.unpersist()
+
+    run_load(fresh, ["batch_id"], lake, "pushed_batches", write)
+    return committed(batches.sparkSession.read.parquet(f"{lake}/routed"), f"{lake}/routed")
 
 
 def ingest_pushed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ partitioned event table, and the reports that reconcile them.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from eventlake.plans.common import events_schema, routed_records, validated_stre
 from eventlake.plans.event_analytics import count_events_per_type_day
 from eventlake.session import RunContext, configure, workspace
 from eventlake.sinks import lake as L
+from eventlake.sinks.loads import committed_parts, new_input, run_load
 from eventlake.sources import catalog as C
 from eventlake.sources import tables as S
 
@@ -33,28 +35,27 @@ def ingest_and_curate_stream(
     """Route records into the raw zone and dead letters, then curate raw ones into the table.
 
     Each record is curated as an object of its own. Records that an earlier call took are skipped,
-    so another call on the same day adds only what is new.
+    so another call adds only what is new; a call that stopped halfway counts as if never made.
     """
     keys = ["shard_id", "sequence_number"]
-    fresh = L.new_input(records, keys, lake)
-    load_id = L.input_digest(fresh.select(*keys).distinct(), keys)
-    routed = L.cached(routed_records(fresh).withColumn(L.LOAD, F.lit(load_id)))
-    validated = None
-    try:
-        validated = L.cached(validated_stream_events(routed))
-        curated = U.conform(validated, schema, run, keep=(L.LOAD,))
-        quarantined = U.quarantine_records(validated, run, keep=(L.LOAD,))
-        L.write_concurrently(
-            lambda: L.write_raw_zone(routed.where(F.col("route") == "raw"), f"{lake}/raw", F.col(L.LOAD)),
-            lambda: L.write_dead_letters(routed, f"{lake}/dead_letters", F.col(L.LOAD)),
-            lambda: L.write_curated(curated, f"{lake}/curated", F.col(L.LOAD)),
-            lambda: L.write_quarantine(quarantined, f"{lake}/quarantine", F.col(L.LOAD)),
-        )
-        L.mark_loaded(routed, keys, lake, load_id)
-    finally:
-        routed.unpersist()
-        if validated is not None:
-            validated.unpersist()
+    fresh = new_input(records, keys, lake, "stream_records")
+
+    def write(load_id: str) -> None:
+        load, kept = F.lit(load_id), []
+        try:
+            kept.append(routed := L.cached(routed_records(fresh)))
+            kept.append(validated := L.cached(validated_stream_events(routed)))
+            L.write_concurrently(
+                lambda: L.write_raw_zone(routed.where(F.col("route") == "raw"), f"{lake}/raw", load),
+                lambda: L.write_dead_letters(routed, f"{lake}/dead_letters", load),
+                lambda: L.write_curated(U.conform(validated, schema, run), f"{lake}/curated", load),
+                lambda: L.write_quarantine(U.quarantine_records(validated, run), f"{lake}/quarantine", load),
+            )
+        finally:
+            for rows in kept:
+                rows.unpersist()
+
+    run_load(fresh, keys, lake, "stream_records", write)
 
 
 def events_per_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,25 +80,33 @@ def validated_objects(objects: DataFrame) -> DataFrame:
     return U.curate_objects(by_key(objects.select("object_key", "written_at", "body"), "object_key"))
 
 
-OBJECT = ["object_key", "written_at", "body"]
+OBJECT = ["object_key", "written_at"]
+OBJECTS = "raw_objects"
+
+
+def written_day() -> Column:
+    return F.date_format("written_at", "yyyyMMdd")
 
 
 def curate_into(objects: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:
-    """Curate the objects that no earlier call took; what is in the lake stays."""
-    fresh = L.new_input(objects, ["object_key", "written_at"], lake)
-    _curate(fresh, schema, run, lake)
+    """Curate the objects that no earlier call took; what is in the lake stays.
+
+    A call that stopped halfway counts as if never made: the next one takes its objects again.
+    """
+    _curate(new_input(objects, OBJECT, lake, OBJECTS), schema, run, lake)
+
 
+def _curate(objects: DataFrame, schema: C.TableSchema, run: RunContext, lake: str, replaced: Iterable[str] = ()) -> None:
+    """Write the objects' valid events to the curated table and the rest to quarantine, as one load."""
+
+    def write(load_id: str) -> None:
+        validated = L.cached(validated_objects(objects))
+        try:
+            _write_validated(validated.withColumn(L.LOAD, day_load("written_at", load_id)), schema, run, lake)
+        finally:
+            validated.unpersist()
 
-def _curate(objects: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> str:
-    """Write the objects' valid events to the curated table, the rest to quarantine; the load's id."""
-    load_id = L.input_digest(objects, OBJECT)
-    validated = L.cached(validated_objects(objects))
-    try:
-        _write_validated(validated.withColumn(L.LOAD, day_load("written_at", load_id)), schema, run, lake)
-        L.mark_loaded(objects, ["object_key", "written_at"], lake, load_id)
-    finally:
-        validated.unpersist()
-    return load_id
+    run_load(objects, OBJECT, lake, OBJECTS, write, written_day(), replaced)
 
 
 def _write_validated(v: DataFrame, schema: C.TableSchema, run: RunContext, lake: str) -> None:
@@ -173,9 +182,8 @@ def backfill(
     where an event has changed its partition or is no longer valid. Repeating it changes nothing.
     """
     days = [f"{first + _dt.timedelta(days=n):%Y%m%d}" for n in range((last - first).days + 1)]
-    load_id = _curate(objects.where(F.date_format("written_at", "yyyyMMdd").isin(days)), schema, run, lake)
-    L.clear_replaced(spark, f"{lake}/curated", "parquet", days, load_id)
-    L.clear_replaced(spark, f"{lake}/quarantine", "text", days, load_id)
+    earlier = [part for part in committed_parts(spark, lake, OBJECTS) if part[:8] in days]
+    _curate(objects.where(written_day().isin(days)), schema, run, lake, earlier)
 
 
 def read_written_days(spark: SparkSession, lake: str, schema: C.TableSchema, first, last) -> DataFrame:

@@ -9,6 +9,7 @@ from eventlake.operators import routing as R
 from eventlake.plans.common import routed_stream_records
 from eventlake.session import workspace
 from eventlake.sinks import lake as L
+from eventlake.sinks.loads import committed_parts, new_input, run_load
 from eventlake.sources import tables as S
 
 RECORD = ["shard_id", "sequence_number"]
@@ -34,21 +35,26 @@ def replay_dead_letters(letters: DataFrame, fixes: DataFrame, lake: str, load_id
     """Move the dead letters of a load that now pass to the raw zone; the counts per original route.
 
     Letters that still fail stay, with their present route and reason. Letters that passed in an
-    earlier replay are no longer dead letters, so a repeated replay adds nothing.
+    earlier replay are no longer dead letters, so a repeated replay adds nothing; nor does one that
+    stopped halfway, whatever corrections have come since.
     """
-    spark, replays = letters.sparkSession, f"{lake}/replays"
-    again = L.cached(route_corrected(L.new_input(letters, RECORD, replays), fixes))
+    spark, kind = letters.sparkSession, f"replay_of_{load_id}"
+    again = L.cached(route_corrected(new_input(letters, RECORD, lake, kind), fixes))
+    passed, failed = again.where("route = 'raw'"), again.where("route != 'raw'")
+
+    def write(replay_id: str) -> None:
+        L.write_concurrently(
+            lambda: replay_counts(again).write.parquet(f"{lake}/replays/{L.LOAD}={replay_id}"),
+            lambda: L.write_raw_zone(passed, f"{lake}/raw", F.lit(replay_id)),
+            lambda: L.write_dead_letters(failed, f"{lake}/dead_letters", F.lit(replay_id)),
+        )
+
+    earlier = [load_id, *committed_parts(spark, lake, kind)]
     try:
-        passed, failed = again.where("route = 'raw'"), again.where("route != 'raw'")
-        replay_id = f"{load_id}-{L.input_digest(passed, RECORD)}"
-        report = f"{replays}/reports/{replay_id}"
-        replay_counts(again).write.mode("overwrite").parquet(report)
-        L.write_raw_zone(passed, f"{lake}/raw", F.lit(replay_id))
-        L.mark_loaded(passed, RECORD, replays, replay_id)
-        L.replace_dead_letters(failed, f"{lake}/dead_letters", load_id)
+        replay_id = run_load(passed, RECORD, lake, kind, write, replaced=[f"dead_letters:{part}" for part in earlier])
     finally:
         again.unpersist()
-    return spark.read.parquet(report)
+    return spark.read.parquet(f"{lake}/replays/{L.LOAD}={replay_id}")
 
 
 def replay_counts(again: DataFrame) -> DataFrame:
@@ -67,11 +73,14 @@ def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = workspace(spark, "dead_letter_replay")
     routed = L.cached(routed_stream_records(spark, tables_dir))
     try:
-        load_id = L.input_digest(routed, RECORD)
-        L.write_concurrently(
-            lambda: L.write_raw_zone(routed.where("route = 'raw'"), f"{lake}/raw", F.lit(load_id)),
-            lambda: L.write_dead_letters(routed, f"{lake}/dead_letters", F.lit(load_id)),
-        )
+
+        def write(load_id: str) -> None:
+            L.write_concurrently(
+                lambda: L.write_raw_zone(routed.where("route = 'raw'"), f"{lake}/raw", F.lit(load_id)),
+                lambda: L.write_dead_letters(routed, f"{lake}/dead_letters", F.lit(load_id)),
+            )
+
+        load_id = run_load(routed, RECORD, lake, "stream_records", write)
         return replay_dead_letters(routed.where("route != 'raw'"), S.payload_fixes(spark, tables_dir), lake, load_id)
     finally:
         routed.unpersist()

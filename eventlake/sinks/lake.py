@@ -3,10 +3,9 @@
 Layout rules:
 
 * Every zone is partitioned, and the innermost partition column ``load`` names the unit of
-  work that produced the rows: a micro-batch, or a day and a digest of the input loaded for it.
-  Writes use dynamic partition overwrite, so a retried load replaces exactly its own partitions,
-  and a load of other input adds to what is there. ``loaded`` lists the input already taken, so
-  input that arrives again adds nothing.
+  work that produced the rows: a micro-batch, or a load of the load log (``sinks.loads``), with the
+  day its input was written. Writes use dynamic partition overwrite, so a replayed micro-batch
+  replaces exactly its own partitions. Readers leave out loads that were not committed.
 * Spark reads an empty-text partition value back as ``NULL``. Text partition values are
   therefore encoded (``''`` becomes ``EMPTY_DIR``) and, in the curated table, the exact
   ``event_type`` also stays in the data files while ``event_type_dir`` names the folder.
@@ -16,20 +15,18 @@ Layout rules:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.session import workspace
+from eventlake.sinks.loads import LOAD, committed
 from eventlake.sources.catalog import TableSchema
 
 EMPTY_DIR = "__empty__"
-LOAD = "load"
 LONGEST_DIR = 40
 CURATED_DIR_COLUMN = "event_type_dir"
 DATE_PARTS = ("year", "month", "day")
@@ -62,47 +59,6 @@ def write_partitions(df: DataFrame, path: str, partitions: list[str], fmt: str,
     writer.format(fmt).save(path)
 
 
-def new_input(units: DataFrame, keys: list[str], lake: str) -> DataFrame:
-    """Units whose keys no earlier load has taken, according to ``{lake}/loaded``."""
-    try:
-        taken = units.sparkSession.read.parquet(f"{lake}/loaded").select(*keys)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return units
-    taken = taken.distinct().toDF(*[f"taken_{key}" for key in keys])
-    same = reduce(Column.__and__, [units[key].eqNullSafe(taken[f"taken_{key}"]) for key in keys])
-    return units.join(taken, same, "left_anti")
-
-
-def input_digest(units: DataFrame, columns: list[str]) -> str:
-    """A digest of the units' contents, whatever their order: the same input has the same digest."""
-    row = F.xxhash64(*columns)
-    summed = units.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
-    return hashlib.sha256(repr([str(value) for value in summed]).encode()).hexdigest()[:16]
-
-
-def mark_loaded(units: DataFrame, keys: list[str], lake: str, load_id: str) -> None:
-    """Record the units' keys once their output is written; a repeat of the load replaces its record."""
-    units.select(*keys).distinct().write.mode("overwrite").parquet(f"{lake}/loaded/{LOAD}_id={load_id}")
-
-
-def clear_replaced(spark: SparkSession, path: str, fmt: str, days: list[str], load_id: str) -> None:
-    """Empty the partitions that other loads than ``load_id`` wrote for the given days.
-
-    A partition write replaces only the partitions that it has rows for.  Where a row has moved to
-    another partition or is gone, its old partition is replaced by an empty one here.
-    """
-    reader = spark.read.format(fmt)
-    stored = reader.load(path).where(F.substring(F.col(LOAD).cast("string"), 1, 8).isin(days))
-    old = stored.where(~F.col(LOAD).endswith(f"-{load_id}")).select("_metadata.file_path").distinct()
-    folders = old.select(_folder_of("file_path").alias("folder")).distinct().collect()
-    if folders:
-        columns = [f for f in reader.load(folders[0]["folder"]).schema.fields]
-        empty = spark.createDataFrame([], T.StructType(columns)).coalesce(1)
-        write_concurrently(*[partial(_replace, empty, fmt, row["folder"]) for row in folders])
-
-
 def _folder_of(file_path: str) -> Column:
     # Spark reports paths in URL encoding, in which a plus sign stands for itself.
     path_text = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
@@ -161,14 +117,6 @@ def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
     write_partitions(dead_letters(routed, load.alias(LOAD)), path, ["route", LOAD], "text", lineSep="\n")
 
 
-def replace_dead_letters(routed: DataFrame, path: str, load: str) -> None:
-    """Make the records of ``routed`` the only dead letters of ``load``."""
-    letters = dead_letters(routed)
-    for route in ("invalid", "error"):
-        lines = letters.where(F.col("route") == route).select("value")
-        lines.write.mode("overwrite").text(f"{path}/route={route}/{LOAD}={load}")
-
-
 def dead_letters(routed: DataFrame, *keep: Column) -> DataFrame:
     """``value``, ``route`` and the ``keep`` columns: ``{record, reason: "schema"}`` for invalid, ``{payload, reason}`` for errors.
 
@@ -212,7 +160,7 @@ def curated_read_schema(schema: TableSchema, extra: tuple[str, ...] = ()) -> T.S
 
 def read_curated(spark: SparkSession, path: str, schema: TableSchema, extra: tuple[str, ...] = ()) -> DataFrame:
     """The curated table with the catalog's columns in order, plus the partition folder columns."""
-    df = spark.read.schema(curated_read_schema(schema, extra)).parquet(path)
+    df = committed(spark.read.schema(curated_read_schema(schema, extra)).parquet(path), path)
     return df.select(*schema.names, *extra, CURATED_DIR_COLUMN, LOAD)
 
 
@@ -230,7 +178,7 @@ def text_zone_schema(partition: str) -> T.StructType:
 
 def read_text_zone(spark: SparkSession, path: str, partition: str) -> DataFrame:
     """Lines of a text zone with its decoded partition column."""
-    df = spark.read.schema(text_zone_schema(partition)).option("lineSep", "\n").text(path)
+    df = committed(spark.read.schema(text_zone_schema(partition)).option("lineSep", "\n").text(path), path)
     return df.withColumn(partition, decode_dir(F.col(partition)))
 
 
