@@ -40,7 +40,8 @@ def assign_shards(documents: DataFrame, shards: int, content: str = "text") -> D
         hashed_unit(SEED, F.col("doc_id"), F.xxhash64(content)).alias("unit"),
     )
     ranked = with_running_total(rows, ["source_key"], "unit", ["doc_id", "content_hash"], "one", buckets)
-    share = (F.col("before") + 0.5) / F.col("group_total")
+    # Not the middle of the row's stretch: sources of one document each would all share that place.
+    share = (F.col("before") + F.col("unit")) / F.col("group_total")
     ties = ["source_key", "doc_id", "content_hash"]
     mixed = ranked.select("document", *ties, "one", share.alias("share"), F.lit(0).alias("all"))
     placed = with_running_total(mixed, ["all"], "share", ties, "one", buckets)

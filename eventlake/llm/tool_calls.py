@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from math import isfinite
 from typing import Any
 
 import pandas as pd
@@ -27,6 +28,14 @@ KINDS = {
 READ_TYPE = "canonical string, needs array<string>, fault string"
 
 
+def finite(text: str) -> float:
+    """A JSON number; none that is too large for a float, nor ``NaN`` and ``Infinity``, which aren't JSON."""
+    value = float(text)
+    if not isfinite(value):
+        raise ValueError(f"{text} is no finite number")
+    return value
+
+
 def canonical_json(value: Any) -> str:
     """One spelling for equal values: sorted keys, no blanks, characters as they are."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
@@ -42,7 +51,9 @@ def read_arguments(name: str | None, text: str | None, schemas: Mapping[str, Map
     if schema is None:
         return None, [], "unknown tool"
     try:
-        arguments = json.loads(text or "")
+        arguments = json.loads(text or "", parse_float=finite, parse_constant=finite)
+        canonical = canonical_json(arguments)
+        canonical.encode()  # half of a surrogate pair is no character and can't be written
     except (ValueError, RecursionError):
         return None, [], "arguments are not JSON"
     if not isinstance(arguments, dict):
@@ -52,7 +63,7 @@ def read_arguments(name: str | None, text: str | None, schemas: Mapping[str, Map
     faults = [f"missing {k}" for k in schema.get("required", ()) if k not in arguments]
     faults += [f"unknown argument {k}" for k in sorted(arguments) if k not in kinds]
     faults += [f"{k} is not {kinds[k]}" for k in sorted(kinds) if k in arguments and k not in refers and not KINDS[kinds[k]](arguments[k])]
-    return canonical_json(arguments), sorted(set(refers.values())), faults[0] if faults else None
+    return canonical, sorted(set(refers.values())), faults[0] if faults else None
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:

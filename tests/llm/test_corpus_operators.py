@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -181,6 +182,33 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert all(json.loads(r.message) for r in rows.values())
 
 
+def test_arguments_that_are_no_strict_json_are_invalid(spark):
+    schemas = {"find": {"properties": {"q": "string", "n": "number"}}}
+    texts = ['{"q": "\\ud83d"}', '{"n": NaN}', '{"n": 1e999}', '{"n": -Infinity}', '{"\\udc00": 1}', '{"q": "\\ud83d\\ude00", "n": 1e9}', "[" * 100_000]
+    calls = [(1, n, str(n), "find", text) for n, text in enumerate(texts)]
+    kind = "conv_id long, turn int, call_id string, name string, arguments string"
+    none = spark.createDataFrame([], "conv_id long, turn int, call_id string, content string")
+    frame = spark.createDataFrame(calls, kind)
+    rows = {int(r.call_id): r for r in tool_calls.link_tool_calls(frame, none, schemas).collect()}
+    assert [rows[n].fault for n in range(7)] == ["arguments are not JSON"] * 5 + [None, "arguments are not JSON"]
+    refuse = lambda text: pytest.fail(f"{text} is no JSON")
+    assert all(json.loads(r.message, parse_constant=refuse) for r in rows.values())
+    assert json.loads(rows[5].message)["arguments"] == {"q": "\U0001f600", "n": 1e9}
+    assert tool_calls.link_tool_calls(frame.limit(0), none, schemas).count() == 0
+
+
+def test_sources_of_one_document_spread_over_the_order(spark, monkeypatch):
+    frame, shares = spark.createDataFrame([(n, f"text {n}", "en", f"source {n}", 1, "old") for n in range(200)], DOCUMENTS), []
+
+    def watched(rows, group, unit, *rest):
+        shares.append(rows.select(F.floor(F.col(unit) * 64)).distinct().count())
+        return with_running_total(rows, group, unit, *rest)
+
+    monkeypatch.setattr(sharding, "with_running_total", watched)
+    sharding.assign_shards(frame, 7)
+    assert min(shares) > 40
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd):
     result = corpus_pipeline.run(spark, odd)
     assert result.count() > 0 and result.columns[-2:] == ["shard", "slot"]
