@@ -70,8 +70,8 @@ def migrate(spark: SparkSession, lake: str, schema: TableSchema, extra: tuple[st
         def write(load_id: str) -> None:
             L.write_curated(converted(old, schema, extra), path, F.concat(day, F.lit(f"-{load_id}")))
 
-        units = spark.createDataFrame([(part,) for part in parts], f"{LOAD} string")
-        run_load(units.withColumnRenamed(LOAD, "part"), ["part"], lake, MIGRATION, write, F.regexp_replace("part", "-?[^-]*$", ""), parts)
+        units = spark.createDataFrame([(part,) for part in parts], "part string")
+        run_load(units, ["part"], lake, MIGRATION, write, F.regexp_replace("part", "-?[^-]*$", ""), parts)
 
 
 def read_migrated(spark: SparkSession, lake: str, schema: TableSchema) -> DataFrame:

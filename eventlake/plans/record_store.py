@@ -33,7 +33,7 @@ def located(routed: DataFrame) -> DataFrame:
         F.when(raw, "raw").otherwise("error").alias("zone"),
         F.when(raw, F.col("type_dir")).otherwise(F.col("route")).alias("prefix"),
         record_id("batch_id", "position").alias("record_id"),
-        F.when(raw, F.to_json("event")).otherwise(L.dead_letter()).alias("body"),
+        F.when(raw, F.to_json("event")).otherwise(L.dead_letter(F.col("data_b64"))).alias("body"),
     )
     return keyed.withColumn("object_key", F.concat("prefix", F.lit("/"), "record_id", F.lit(".json")))
 

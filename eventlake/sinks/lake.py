@@ -59,10 +59,13 @@ def write_partitions(df: DataFrame, path: str, partitions: list[str], fmt: str,
     writer.format(fmt).save(path)
 
 
+def decoded_path(file_path: str) -> Column:
+    """The path in a column of file paths as it is; Spark reports them in URL encoding."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))  # there, a plus sign stands for itself
+
+
 def _folder_of(file_path: str) -> Column:
-    # Spark reports paths in URL encoding, in which a plus sign stands for itself.
-    path_text = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path_text, "/[^/]*$", "")
+    return F.regexp_replace(decoded_path(file_path), "/[^/]*$", "")
 
 
 def rewrite_rows(
@@ -117,28 +120,25 @@ def write_dead_letters(routed: DataFrame, path: str, load: Column) -> None:
     write_partitions(dead_letters(routed, load.alias(LOAD)), path, ["route", LOAD], "text", lineSep="\n")
 
 
-def dead_letters(routed: DataFrame, *keep: Column) -> DataFrame:
-    """``value``, ``route`` and the ``keep`` columns: ``{record, reason: "schema"}`` for invalid, ``{payload, reason}`` for errors.
+def dead_letter(sent: Column) -> Column:
+    """A record's dead letter: ``{record, reason: "schema"}`` for invalid ones, ``{payload, reason}`` for errors.
 
-    A payload that can't be read as text is kept as it came, in base64, under ``data``.
+    A payload that can't be read as text is kept as it came (``sent``, in base64) under ``data``.
     """
-    sent = F.col("data_b64") if "data_b64" in routed.columns else F.base64("data")
     unreadable = F.when(F.col("payload").isNull(), sent).alias("data")
-    error = F.when(
-        F.col("payload").isNull(), F.to_json(F.struct(unreadable, F.col("reason")))
-    ).otherwise(F.to_json(F.struct(F.col("payload"), F.col("reason"))))
-    return routed.where(F.col("route") != "raw").select(
-        F.when(
-            F.col("route") == "invalid",
-            F.to_json(F.struct(F.col("event").alias("record"), F.col("reason"))),
-        )
-        .otherwise(error)
-        .alias("value"),
-        F.col("route"),
-        *keep,
+    invalid = F.to_json(F.struct(F.col("event").alias("record"), F.col("reason")))
+    error = F.when(F.col("payload").isNull(), F.to_json(F.struct(unreadable, F.col("reason"))))
+    return F.when(F.col("route") == "invalid", invalid).otherwise(
+        error.otherwise(F.to_json(F.struct(F.col("payload"), F.col("reason"))))
     )
 
 
+def dead_letters(routed: DataFrame, *keep: Column) -> DataFrame:
+    """``value`` (see ``dead_letter``), ``route`` and the ``keep`` columns of all records not routed raw."""
+    sent = F.col("data_b64") if "data_b64" in routed.columns else F.base64("data")
+    return routed.where(F.col("route") != "raw").select(dead_letter(sent).alias("value"), F.col("route"), *keep)
+
+
 def write_curated(curated: DataFrame, path: str, load: Column) -> None:
     """Curated table: Parquet partitioned by event type folder, year, month, day and load."""
     rows = curated.withColumn(CURATED_DIR_COLUMN, encode_dir(F.col("event_type"))).withColumn(LOAD, load)
