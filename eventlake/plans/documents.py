@@ -7,14 +7,15 @@ row, so no document is ever regrouped through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import json as J
 from eventlake.operators import enrichment as E
-from eventlake.operators.parallel import by_key
+from eventlake.operators.parallel import spread
 from eventlake.session import configure, workspace
 from eventlake.sinks import lake as L
+from eventlake.sinks.loads import LOAD, committed, committed_parts, run_load
 from eventlake.sources import tables as S
 
 
@@ -36,22 +37,42 @@ def checked_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def write_enriched(checked: DataFrame, path: str) -> None:
-    """Write each accepted document as one JSON array, in a folder named by its key.
+def write_enriched(checked: DataFrame, lake: str) -> None:
+    """Store the outcome of each document: its JSON array if it was accepted, its status and record count.
 
-    A document written again replaces its earlier version and leaves all others alone; documents
-    that are not arrays of objects go to ``rejected`` with their status, and the number of records
-    of each document goes to ``processed``.
+    Many documents share a file. Files are sorted by ``doc_key``, so one document is found without
+    reading the others. A document stored again takes the place of its earlier version; all others
+    stay. A call that stopped halfway counts as if never made.
     """
-    ok = checked.where(F.col("status") == "ok")
-    arrays = ok.select(
-        F.concat(F.lit("["), F.array_join(F.col("records"), ","), F.lit("]")).alias("value"), F.col("doc_key")
+    path, spark = f"{lake}/documents", checked.sparkSession
+    turn = len(committed_parts(spark, lake, "documents"))
+    array = F.concat(F.lit("["), F.array_join(F.col("records"), ","), F.lit("]"))
+    rows = checked.select(
+        "doc_key", "written_at", "status", F.array_size("records").cast("long").alias("processed"), array.alias("body"), F.lit(turn).alias("turn")
     )
-    L.write_partitions(arrays, f"{path}/enriched", ["doc_key"], "text", lineSep="\n")
-    processed = ok.select("doc_key", F.array_size("records").cast("long").alias("processed"))
-    processed.write.mode("overwrite").parquet(f"{path}/processed")
-    rejected = checked.where(F.col("status") != "ok").select("doc_key", "status", "written_at")
-    rejected.write.mode("overwrite").parquet(f"{path}/rejected")
+
+    def write(load_id: str) -> None:
+        sorted_rows = rows.repartitionByRange("doc_key").sortWithinPartitions("doc_key")
+        sorted_rows.write.parquet(f"{path}/{LOAD}={load_id}")
+
+    run_load(checked, ["doc_key"], lake, "documents", write)
+
+
+def read_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """The latest accepted version of each document: ``doc_key``, ``processed`` and ``body``."""
+    return _latest(spark, lake, F.col("status") == "ok").select("doc_key", "processed", "body")
+
+
+def read_rejected(spark: SparkSession, lake: str) -> DataFrame:
+    """Documents whose latest version is no array of objects: ``doc_key``, ``status`` and ``written_at``."""
+    return _latest(spark, lake, F.lit(True)).where(F.col("status") != "ok").select("doc_key", "status", "written_at")
+
+
+def _latest(spark: SparkSession, lake: str, counted: Column) -> DataFrame:
+    path = f"{lake}/documents"
+    rows = committed(spark.read.parquet(path), path).where(counted)
+    version = F.struct("turn", "written_at", "status", "processed", "body")
+    return rows.groupBy("doc_key").agg(F.max(version).alias("latest")).select("doc_key", "latest.*")
 
 
 def enriched_records(checked: DataFrame) -> DataFrame:
@@ -65,7 +86,7 @@ def enriched_records(checked: DataFrame) -> DataFrame:
 def enrich_record_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every record of every accepted document as enriched; write documents back; the records."""
     configure(spark)
-    checked = L.cached(checked_documents(by_key(S.record_documents(spark, tables_dir), "doc_key")))
+    checked = L.cached(checked_documents(spread(S.record_documents(spark, tables_dir))))
     write_enriched(checked, workspace(spark, "enrich_record_documents"))
     return enriched_records(checked)
 
