@@ -25,6 +25,8 @@ MOST_CHARACTERS = 4_000_000
 # Which code points are letters or digits; the few beyond the table count as letters.
 IN_WORD = np.array([chr(point).isalnum() for point in range(0x3000)] + [True])
 SIFT_BITS = 22
+# Places where text and passages share a q-gram that are looked at together, about.
+HITS = 1 << 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,17 +89,37 @@ class PassageIndex:
         at, gram = at[known], gram[known]
         if len(at) < self.needed.min(initial=1 << 30):
             return []
-        uses = self.uses[gram]
-        row = np.repeat(self.first[gram] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
-        owner, offset = self.owner[row], self.offset[row]
-        diagonal = np.repeat(at, uses) - offset
+        bands = {band for first, last in self._stretches(at, self.uses[gram]) for band in self._near(at[first:last], gram[first:last])}
         found: dict[int, tuple[int, int, int]] = {}
-        for item, low, high in self._bands(owner, offset, diagonal):
+        for item, low, high in sorted(bands):
             place = aligned(self.texts[item], characters, low, high, int(self.budget[item]))
             if place and (item not in found or place[2] < found[item][2]):
                 found[item] = place
         return [(self.ids[item], *place) for item, place in sorted(found.items())]
 
+    def _stretches(self, at: np.ndarray, uses: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Stretches of the text's known q-grams that overlap so far that any passage lies within one.
+
+        A text may repeat a sentence that thousands of passages hold, so a stretch ends after about
+        ``HITS`` hits, but never before it is twice as long as the overlap.
+        """
+        overlap = int(self.reach) + 4 * int(self.budget.max(initial=0)) + 2
+        ends, first = np.cumsum(uses), 0
+        while True:
+            full = int(np.searchsorted(ends, ends[first] + HITS))
+            last = max(full, int(np.searchsorted(at, at[first] + 2 * overlap)))
+            yield first, last
+            if last >= len(at):
+                return
+            first = int(np.searchsorted(at, at[last] - overlap))
+
+    def _near(self, at: np.ndarray, gram: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Bands with enough hits among the given q-grams of the text."""
+        uses = self.uses[gram]
+        row = np.repeat(self.first[gram] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
+        owner, offset = self.owner[row], self.offset[row]
+        return self._bands(owner, offset, np.repeat(at, uses) - offset)
+
     def _bands(self, owner: np.ndarray, offset: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Bands with enough hits: passage, lowest and highest diagonal.
 
@@ -110,12 +132,20 @@ class PassageIndex:
         keys, hits = np.unique(band, return_counts=True)
         follows = np.append(keys[1:] == keys[:-1] + 1, False)
         hits = hits + np.where(follows, np.append(hits[1:], 0), 0)
-        items = keys // stride
-        for item, key in zip(*(x[hits >= self.needed[items]].tolist() for x in (items, keys))):
-            # Repeated text hits one q-gram of the passage many times; that counts once.
-            if len(np.unique(offset[(band == key) | (band == key + 1)])) >= self.needed[item]:
-                width, number = 2 * int(self.budget[item]) + 1, key - item * stride - int(self.reach)
-                yield item, number * width, (number + 2) * width - 1
+        keys = keys[hits >= self.needed[keys // stride]]
+        if not len(keys):
+            return
+        # Repeated text hits one q-gram of the passage many times; that counts once.
+        counted = []
+        for step in (0, 1):
+            slot = np.minimum(np.searchsorted(keys, band - step), len(keys) - 1)
+            inside = keys[slot] == band - step
+            counted.append(slot[inside] * self.reach + offset[inside])
+        distinct = np.bincount(np.unique(np.concatenate(counted)) // self.reach, minlength=len(keys))
+        for key in keys[distinct >= self.needed[keys // stride]].tolist():
+            item = key // stride
+            width, number = 2 * int(self.budget[item]) + 1, key - item * stride - int(self.reach)
+            yield item, number * width, (number + 2) * width - 1
 
 
 def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int, int] | None:
