@@ -53,6 +53,10 @@ def payload_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payload_fixes")
 
 
+def producer_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "producer_sends")
+
+
 def curated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "curated_files")
 
