@@ -25,6 +25,9 @@ KINDS = {
     "object": lambda v: isinstance(v, dict),
 }
 
+# Level of calls that can never be made, above all others.
+NEVER = 1 << 40
+
 READ_TYPE = "canonical string, needs array<string>, fault string"
 
 
@@ -126,20 +129,40 @@ def _earliest(rows: DataFrame, *columns: str) -> DataFrame:
 def call_levels(calls: DataFrame, folder: str) -> DataFrame:
     """``level`` of each call: 0 if it needs no other, else one more than the highest it needs.
 
-    Works level by level, so it takes as many rounds as the longest chain of calls.  Calls that can
-    never be made have no row.
+    A call that waits for one other call takes over what that one waits for, so the distance covered
+    doubles in each round and a chain of a thousand calls takes about ten.  Calls that wait for several
+    others with several needs of their own are settled one after another.  Calls that can never be
+    made, as they need themselves or a call that doesn't exist, have no row.
     """
-    spark, turn = calls.sparkSession, 0
-    start = calls.where(F.size("needs") == 0).select("conv_id", "call_id", F.lit(0).alias("level"))
+    spark, turn, total = calls.sparkSession, 0, calls.count()
+    never = F.lit(NEVER)
+    first_waits = F.transform("needs", lambda need: F.struct(need.alias("need"), F.lit(1).cast("long").alias("steps")))
+    start = calls.select("conv_id", "call_id", F.lit(0).cast("long").alias("level"), first_waits.alias("waits"), F.lit(True).alias("moved"))
     start.write.parquet(f"{folder}/0")
-    placed = spark.read.parquet(f"{folder}/0")
-    needs = calls.select("conv_id", "call_id", F.explode("needs").alias("need"))
     while True:
+        settled = spark.read.parquet(*[f"{folder}/{done}" for done in range(turn + 1)]).where(F.size("waits") == 0)
+        waiting = spark.read.parquet(f"{folder}/{turn}").where(F.size("waits") > 0)
+        needed = settled.unionAll(waiting).select(
+            "conv_id", F.col("call_id").alias("need"), F.col("level").alias("need_level"), F.col("waits").alias("need_waits")
+        )
+        waits = waiting.select("conv_id", "call_id", "level", F.inline("waits")).join(needed, ["conv_id", "need"], "left")
+        onward = F.try_element_at("need_waits", F.lit(1))
+        moved = F.coalesce(F.size("need_waits") < 2, F.lit(True))
+        steps = F.when(moved, F.col("steps") + onward["steps"]).otherwise(F.col("steps"))
+        # No way through all calls is longer than their number, unless it goes in circles.
+        endless = F.col("need_waits").isNull() | F.coalesce(steps > total, F.lit(False))
+        followed = waits.select(
+            "conv_id", "call_id", moved.alias("moved"), steps.alias("steps"),
+            F.when(moved, onward["need"]).otherwise(F.col("need")).alias("need"),
+            F.when(endless, never).when(moved, F.greatest("level", F.col("need_level") + F.col("steps"))).otherwise(F.col("level")).alias("level"),
+        )
+        longest = followed.groupBy("conv_id", "call_id", "need").agg(
+            F.max("steps").alias("steps"), F.max("level").alias("level"), F.bool_or("moved").alias("moved")
+        )
+        left = F.collect_list(F.when(F.col("need").isNotNull(), F.struct("need", "steps")))
         turn += 1
-        known = placed.select("conv_id", F.col("call_id").alias("need"), "level")
-        met = needs.join(placed, ["conv_id", "call_id"], "left_anti").join(known, ["conv_id", "need"], "left")
-        ready = met.groupBy("conv_id", "call_id").agg(F.every(F.col("level").isNotNull()).alias("all_met"))
-        ready.where("all_met").select("conv_id", "call_id", F.lit(turn).alias("level")).write.parquet(f"{folder}/{turn}")
-        if spark.read.parquet(f"{folder}/{turn}").isEmpty():
-            return placed
-        placed = spark.read.parquet(*[f"{folder}/{done}" for done in range(turn + 1)])
+        joined = longest.groupBy("conv_id", "call_id").agg(F.max("level").alias("level"), left.alias("waits"), F.bool_or("moved").alias("moved"))
+        open_waits = F.when(F.col("level") < never, F.col("waits")).otherwise(F.slice("waits", 1, 0))
+        joined.withColumn("waits", open_waits).write.parquet(f"{folder}/{turn}")
+        if spark.read.parquet(f"{folder}/{turn}").where("moved").isEmpty():
+            return settled.where(F.col("level") < never).select("conv_id", "call_id", F.col("level").cast("int").alias("level"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -182,6 +183,33 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert all(json.loads(r.message) for r in rows.values())
 
 
+def _levels(needs):
+    """Level of each call, by settling whatever has all it needs until nothing changes."""
+    levels, changed = {}, True
+    while changed:
+        ready = {c: 1 + max((levels[n] for n in own), default=-1) for c, own in needs.items() if c not in levels and all(n in levels for n in own)}
+        levels |= ready
+        changed = bool(ready)
+    return levels
+
+
+def test_call_levels_of_chains_circles_and_random_needs(spark, scratch):
+    draw = random.Random(5)
+    needs = {("chain", n): [n - 1] if n else [] for n in range(1000)}
+    needs |= {("circle", n): [(n + 1) % 7] for n in range(7)} | {("circle", 7): [3], ("circle", 8): []}
+    needs |= {("knot", n): [m for m in range(3) if m != n] for n in range(3)} | {("knot", 3): [0, 4], ("knot", 4): [4], ("knot", 5): [99]}
+    for group in range(20):
+        order = draw.sample(range(30), 30)
+        needs |= {(f"random {group}", c): draw.sample(order[:i], min(i, draw.choice([0, 1, 1, 2, 3]))) for i, c in enumerate(order)}
+        if group % 2:
+            needs[f"random {group}", order[3]].append(order[8])
+    rows = [(conv, str(call), [str(n) for n in own]) for (conv, call), own in needs.items()]
+    calls = spark.createDataFrame(rows, "conv_id string, call_id string, needs array<string>")
+    found = {(r.conv_id, int(r.call_id)): r.level for r in tool_calls.call_levels(calls, f"{scratch}/levels").collect()}
+    assert found == _levels({(conv, call): [(conv, n) for n in own] for (conv, call), own in needs.items()})
+    assert found["chain", 999] == 999 and len(os.listdir(f"{scratch}/levels")) < 20
+
+
 def test_arguments_that_are_no_strict_json_are_invalid(spark):
     schemas = {"find": {"properties": {"q": "string", "n": "number"}}}
     texts = ['{"q": "\\ud83d"}', '{"n": NaN}', '{"n": 1e999}', '{"n": -Infinity}', '{"\\udc00": 1}', '{"q": "\\ud83d\\ude00", "n": 1e9}', "[" * 100_000]
