@@ -16,17 +16,25 @@ PAUSE_MICROS = 30 * 60 * 1_000_000
 FIELD_TYPES = {"user_id": "bigint", "page": "string", "event_type": "string"}
 
 
+def with_user_fields(raw: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Every delivery's place in the stream, ``event_id``, ``event_time`` and the fields in ``types``, by their types.
+
+    ``event_time`` is null for an event without a time of day.
+    """
+    raw = raw.withColumn("_flat", F.expr(U.flat_entries("event")))
+    fields = {f"_{name}": f"try_element_at(filter(_flat, x -> x.name = '{name}'), 1).value" for name in types}
+    staged = J.with_kinds(raw, fields).withColumn("_time", F.expr(J.as_text(J.field("event", "timestamp"))))
+    typed = [F.expr(J.as_type(f"_{name}", kind, f"_{name}__kind")).alias(name) for name, kind in types.items()]
+    event_time = F.when(F.length("_time") > len("yyyy-MM-dd"), F.expr(D.event_time("_time"))).alias("event_time")
+    return staged.select("event_id", "arrival_ts", "shard_id", "sequence_number", event_time, *typed)
+
+
 def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delivery per event with ``user_id``, ``event_time``, ``page`` and ``event_type``.
 
     Events without a user or without a time of day are left out.
     """
-    raw = raw_with_event_id(spark, tables_dir).withColumn("_flat", F.expr(U.flat_entries("event")))
-    fields = {f"_{name}": f"try_element_at(filter(_flat, x -> x.name = '{name}'), 1).value" for name in FIELD_TYPES}
-    staged = J.with_kinds(raw, fields).withColumn("_time", F.expr(J.as_text(J.field("event", "timestamp"))))
-    typed = [F.expr(J.as_type(f"_{name}", kind, f"_{name}__kind")).alias(name) for name, kind in FIELD_TYPES.items()]
-    event_time = F.when(F.length("_time") > len("yyyy-MM-dd"), F.expr(D.event_time("_time"))).alias("event_time")
-    read = staged.select("event_id", "arrival_ts", "shard_id", "sequence_number", event_time, *typed)
+    read = with_user_fields(raw_with_event_id(spark, tables_dir), FIELD_TYPES)
     events = first_delivery(read, ("event_time", *FIELD_TYPES))
     return events.where("user_id IS NOT NULL AND event_time IS NOT NULL").select("event_time", *FIELD_TYPES)
 
