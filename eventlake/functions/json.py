@@ -83,8 +83,14 @@ def kind_of_schema(s: str) -> str:
 
 
 def kind(v: str) -> str:
-    """JSON kind of a variant expression."""
-    return kind_of_schema(f"schema_of_variant({v})")
+    """JSON kind of a variant expression.
+
+    A whole number of 19 digits that fits 64 bits is stored as a decimal only if it was written with
+    a zero fraction, so it is no integer.
+    """
+    s = f"schema_of_variant({v})"
+    fraction = f"{s} = 'DECIMAL(19,0)' AND try_variant_get({v}, '$', 'bigint') IS NOT NULL"
+    return f"CASE WHEN {fraction} THEN 'number' ELSE {kind_of_schema(s)} END"
 
 
 def with_kinds(df: DataFrame, values: dict[str, str]) -> DataFrame:
