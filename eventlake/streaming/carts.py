@@ -36,10 +36,10 @@ CART_COLUMNS = ["started_at", "last_added_at", "items", "value_sum"]
 ENTRIES = "event_id long, user_id long, event_time timestamp, purchase boolean, value double, day int, v int"
 CART = "struct<started_at: timestamp, last_added_at: timestamp, items: long, value_sum: double>"
 # added: the day's own events after its last purchase; cart: with those of the days before;
-# alone: nothing follows within a day; published: the cart as last sent downstream.
+# alone: nothing follows within a day; published: the cart as sent downstream; replaced: as sent before.
 DAYS = (
     f"user_id long, first_at timestamp, bought boolean, added {CART}, cart {CART}, alone boolean, "
-    f"published {CART}, day int, v int"
+    f"published {CART}, replaced {CART}, day int, v int"
 )
 DAY_COLUMNS = ["user_id", "day", "first_at", "bought", "added", "cart", "alone", "published"]
 
@@ -94,32 +94,26 @@ def read_abandoned_carts(spark: SparkSession, out: str) -> DataFrame:
 def _follow_carts(deliveries: DataFrame, batch_id: int, out: str) -> None:
     spark = deliveries.sparkSession
     before, clock = _move_clock(deliveries, batch_id, f"{out}/clock")
-    entries = _entries(deliveries)
-    _write_days(entries, f"{out}/entries", batch_id)
-    touched = entries.select("user_id", "day").distinct()
+    _write_days(_entries(deliveries), f"{out}/entries", batch_id)
+    entries = spark.read.schema(ENTRIES).parquet(f"{out}/entries").where(F.col("v") <= batch_id)
+    touched = entries.where(F.col("v") == batch_id).select("user_id", "day").distinct()
     days = [row[0] for row in touched.select("day").distinct().collect()]
     kept = spark.read.schema(DAYS).parquet(f"{out}/days") if batch_id else spark.createDataFrame([], DAYS)
-    known = _latest(kept, batch_id)
 
     # Carts that fall due because the clock has moved on.
-    due = known.where(F.col("day").between(_day(before - PATIENCE), _day(clock - PATIENCE)))
-    rows = _settled(due, clock).where("now IS NOT NULL AND published IS NULL")
+    due = _latest(kept.where(F.col("day").between(_day(before - PATIENCE), _day(clock - PATIENCE))), batch_id)
+    rows = _settled(due.where("published IS NULL"), clock).where("published IS NOT NULL")
     if days:
-        first = min(days)
-        stored = spark.read.schema(ENTRIES).parquet(f"{out}/entries").where(F.col("day").isin(days))
-        fresh = _summarise_days(stored.where(F.col("v") <= batch_id), touched)
+        since = min(days) - 1
         users = touched.select("user_id").distinct()
-        earlier = known.where(F.col("day") >= first - 1).join(users, "user_id", "left_semi")
-        changed = L.cached(_settled(_connect(earlier, fresh, first), clock))
-        rows = rows.join(changed.select("user_id", "day"), ["user_id", "day"], "left_anti").unionByName(changed)
-    rows = L.cached(rows)
-    try:
-        _publish(rows, f"{out}/stream/{L.LOAD}={load_name(batch_id)}")
-        _write_days(rows.drop("published").withColumnRenamed("now", "published"), f"{out}/days", batch_id)
-    finally:
-        rows.unpersist()
-        if days:
-            changed.unpersist()
+        earlier = _latest(kept.where(F.col("day") >= since).join(users, "user_id", "left_semi"), batch_id)
+        fresh = _summarise_days(entries.where(F.col("day").isin(days)), touched)
+        renewed = users.select(F.col("user_id").alias("renewed"))
+        rows = rows.join(renewed, (F.col("user_id") == F.col("renewed")) & (F.col("day") >= since), "left_anti")
+        rows = rows.unionByName(_settled(_connect(earlier, fresh, since + 1), clock))
+    _write_days(rows, f"{out}/days", batch_id)
+    written = spark.read.schema(DAYS).parquet(f"{out}/days").where(F.col("v") == batch_id)
+    _publish(written, f"{out}/stream/{L.LOAD}={load_name(batch_id)}")
 
 
 def _move_clock(deliveries: DataFrame, batch_id: int, path: str) -> tuple[dt.datetime, dt.datetime]:
@@ -147,7 +141,7 @@ def _entries(deliveries: DataFrame) -> DataFrame:
 
 
 def _write_days(rows: DataFrame, path: str, batch_id: int) -> None:
-    versioned = rows.withColumn("v", F.lit(batch_id))
+    versioned = rows.withColumn("v", F.lit(batch_id)).hint("rebalance", "day")
     versioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "v").parquet(path)
 
 
@@ -215,16 +209,20 @@ def _follows(last: Column, time: Column) -> Column:
 
 
 def _settled(days: DataFrame, clock: dt.datetime) -> DataFrame:
-    """Add ``now``: the day's cart if it is abandoned by the clock, else null."""
+    """The days with what is published by the clock: the day's cart if it is abandoned, else null."""
     limit = F.lit((clock - PATIENCE).isoformat(sep=" ")).cast("timestamp")
-    return days.withColumn("now", F.when(F.col("alone") & (F.col("cart.last_added_at") < limit), F.col("cart")))
+    abandoned = F.when(F.col("alone") & (F.col("cart.last_added_at") < limit), F.col("cart"))
+    return days.withColumnRenamed("published", "replaced").withColumn("published", abandoned)
 
 
-def _publish(rows: DataFrame, path: str) -> None:
+def _publish(days: DataFrame, path: str) -> None:
     """Send withdrawals of carts that changed and the carts that took their place, keyed by user."""
-    changed = rows.where(~F.col("now").eqNullSafe(F.col("published")))
-    withdrawn = changed.where("published IS NOT NULL").select(F.lit("withdraw").alias("action"), "user_id", "published.*")
-    new = changed.where("now IS NOT NULL").select(F.lit("publish").alias("action"), "user_id", "now.*")
-    sent = withdrawn.unionAll(new)
+    changed = days.where(~F.col("published").eqNullSafe(F.col("replaced")))
+    messages = F.array(
+        F.struct(F.lit("withdraw").alias("action"), F.col("replaced").alias("cart")),
+        F.struct(F.lit("publish").alias("action"), F.col("published").alias("cart")),
+    )
+    sent = changed.select("user_id", F.explode(messages).alias("message")).where("message.cart IS NOT NULL")
+    sent = sent.select("message.action", "user_id", "message.cart.*")
     data = F.to_json(F.struct("action", "user_id", *CART_COLUMNS)).alias("data")
     sent.select("*", F.col("user_id").cast("string").alias("partition_key"), data).write.mode("overwrite").parquet(path)
