@@ -2,6 +2,9 @@
 
 Messages are followed by the stream record that each attempt was acknowledged with, never by what
 the payload holds, so events without an id are audited like all others.
+
+Keys such as sequence numbers shrink so well in files and shuffles that millions of messages look small
+enough to broadcast, though not in memory.  The joins of messages and records are therefore sort-merge joins.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ def message_records(sends: DataFrame, records: DataFrame) -> DataFrame:
     """
     routed = R.route_stream_records(spread(records)).select(*RECORD, "arrival_ts", (F.col("route") == "raw").alias("raw"))
     outcomes = routed.groupBy(*RECORD).agg(F.min("arrival_ts").alias("arrival_ts"), F.max("raw").alias("raw"))
-    return sends.select(*MESSAGE, *RECORD).dropna().distinct().join(outcomes, RECORD)
+    return sends.select(*MESSAGE, *RECORD).dropna().distinct().join(outcomes.hint("merge"), RECORD)
 
 
 def message_outcomes(sends: DataFrame, found: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def message_outcomes(sends: DataFrame, found: DataFrame) -> DataFrame:
         F.count_if("raw").alias("copies"), F.min(F.when(F.col("raw"), place)).alias("first")
     )
     outcome = F.when(F.col("copies") > 0, "stored").when(F.col("copies") == 0, "rejected").otherwise("missing")
-    return attempts.join(reached, MESSAGE, "left").withColumn("outcome", outcome)
+    return attempts.join(reached.hint("merge"), MESSAGE, "left").withColumn("outcome", outcome)
 
 
 def audit_deliveries(sends: DataFrame, records: DataFrame, out: str) -> DataFrame:
@@ -61,7 +64,7 @@ def audit_deliveries(sends: DataFrame, records: DataFrame, out: str) -> DataFram
         *MESSAGE, F.col("first.shard_id").alias("first_shard_id"), F.col("first.sequence_number").alias("first_sequence_number")
     )
     is_first = (F.col("shard_id") == F.col("first_shard_id")) & (F.col("sequence_number") == F.col("first_sequence_number"))
-    found.where("raw").drop("raw").join(repeated, MESSAGE).where(~is_first).write.parquet(f"{out}/surplus")
+    found.where("raw").drop("raw").join(repeated.hint("merge"), MESSAGE).where(~is_first).write.parquet(f"{out}/surplus")
 
     return messages.groupBy("producer_id", F.to_date("first_sent").alias("sent_date")).agg(
         F.count(F.lit(1)).alias("messages"),

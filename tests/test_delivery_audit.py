@@ -39,3 +39,10 @@ def test_audit_counts_every_message_once(spark, request, scratch, tables):
     copies = spark.read.parquet(f"{scratch}/surplus").select(*columns).collect()
     assert len(copies) == len(surplus) and {tuple(r) for r in copies} == surplus
     assert again and surplus
+
+
+def test_messages_and_records_are_never_broadcast(spark, small):
+    sends, records = S.producer_sends(spark, small), S.stream_records(spark, small)
+    found = delivery_audit.message_records(sends, records)
+    for joined in (found, delivery_audit.message_outcomes(sends, found)):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
