@@ -60,6 +60,12 @@ def test_held_out_labels_change_no_score(spark, small, scratch, job, folds, fold
             assert row.predicted == (row.score >= cut)
 
 
+def test_the_mix_comes_in_the_order_of_the_run(spark, small):
+    rows = queries.mix_documents(spark, small).collect()
+    places = [(r.first_position is None, r.first_position or 0.0, r.doc_id) for r in rows]
+    assert places == sorted(places) and len({p[1] for p in places}) > 10
+
+
 def test_fingerprints_equal_a_plain_computation(spark, odd):
     texts = {r.doc_id: r.text for r in _table(spark, odd, "documents").dropDuplicates(["doc_id"]).collect()}
     repeated = {r.doc_id for r in _table(spark, odd, "documents").groupBy("doc_id").count().where("count > 1").collect()}
