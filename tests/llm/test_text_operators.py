@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.llm import decontamination, language_id, quality, toxicity, url_filter
+from eventlake.llm.logistic import fit_logistic
 
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 LONG = "word " * 50_000
@@ -49,6 +50,28 @@ def test_quality_ranks_prose_above_junk(spark):
     assert empty.probabilities(np.ones((1, quality.FEATURES)))[0] == pytest.approx(0.5)
 
 
+def test_quality_learns_from_every_pair(spark):
+    draw = random.Random(3)
+    spoil = lambda text, share: " ".join(w.upper() + "!!" if draw.random() < share else w for w in text.split())
+    rows = [(spoil(_prose(n, 20 + n), draw.uniform(0, 0.4)), 1) for n in range(60)]
+    rows += [(spoil(_prose(n, 20 + n), draw.uniform(0.2, 0.6)), 0) for n in range(60, 105)]
+    model = quality.fit_quality(spark.createDataFrame(rows, "text string, label int"))
+    features, good = np.array([quality.features_of(t) for t, _ in rows]), np.array([label for _, label in rows]) == 1
+    spread = features.std(axis=0) + 0.02
+    gaps = (features[good][:, None] - features[~good][None]).reshape(-1, quality.FEATURES) / spread
+    weights = fit_logistic(gaps, np.ones(len(gaps))) / spread
+    assert model.weights == pytest.approx(weights, rel=2e-3, abs=2e-3 * np.abs(weights).max())
+    scores = np.sort(features @ model.weights)
+    assert model.cut == pytest.approx(scores[44:46].mean(), abs=1e-2)
+    assert (scores < model.cut).sum() == 45
+
+
+def test_score_at_each_rank(spark):
+    values = [0.0, 1e-9, 1e-9, 2e-9, 5.0, 5.0, 5.0, 1e6, -3.0]
+    scores = spark.createDataFrame([(v,) for v in values], "score double")
+    assert [quality.score_at(scores, rank) for rank in range(len(values))] == sorted(values)
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_citations(spark):
     rows = [(_prose(n) + " you zorblat " + _prose(n + 900, 5), 1) for n in range(40)] + [(_prose(n), 0) for n in range(100, 300)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
