@@ -58,6 +58,7 @@ def route_text(df: DataFrame, text: str = "payload", decoded: str | None = None)
         f"CASE WHEN {base64_failed} THEN 'base64' "
         f"WHEN `{text}` IS NULL THEN 'encoding' "
         "WHEN event IS NULL THEN 'json' "
+        f"WHEN startswith(`{text}`, '{{') THEN CASE WHEN NOT ({has_keys}) THEN 'schema' END "
         f"WHEN {kind} IN ('number', 'boolean', 'null') THEN 'not_object' "
         f"WHEN {_holds_both_names(kind, 'event')} THEN 'not_object' "
         f"WHEN {kind} IN ('array', 'string') THEN 'schema' "
@@ -71,7 +72,7 @@ def route_text(df: DataFrame, text: str = "payload", decoded: str | None = None)
     et_kind = J.kind(et)
     type_dir = (
         f"CASE WHEN route <> 'raw' THEN NULL "
-        f"WHEN {et_kind} = 'string' THEN cast({et} AS STRING) "
+        f"WHEN schema_of_variant({et}) = 'STRING' THEN cast({et} AS STRING) "
         f"WHEN {et_kind} = 'null' THEN 'None' "
         f"WHEN {et_kind} = 'boolean' THEN CASE WHEN cast({et} AS STRING) = 'true' THEN 'True' ELSE 'False' END "
         f"ELSE cast({et} AS STRING) END"
