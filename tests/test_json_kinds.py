@@ -65,3 +65,8 @@ def _plan(df) -> str:
 def test_a_payload_is_parsed_once(spark):
     parsed = _plan(J.with_parsed(spark.range(1).selectExpr("string(id) AS text"), "text"))
     assert parsed.count("concat([,") == 1
+
+
+def test_a_value_is_described_once(spark):
+    values = spark.range(2).selectExpr("parse_json(string(id)) AS v").where("is_variant_null(v) = false")
+    assert _plan(values.select(F.expr(J.integer_field("v", "a")))).count("schemaOfVariant(") == 1
