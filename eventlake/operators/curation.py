@@ -61,7 +61,7 @@ def explode_object_events(
     explode = F.posexplode_outer if keep_empty else F.posexplode
     flat = f"transform(`{events}`, ev -> {flat_entries('ev')})"
     names = "transform(es, x -> x.name)"
-    inside = f"exists(_flat, es -> array_size(array_distinct({names})) < array_size({names}))"
+    inside = f"exists(_flat, es -> array_size(array_distinct({names})) < array_size(es))"
     nested = "flatten(transform(_flat, es -> transform(filter(es, x -> x.nested), x -> x.name)))"
     plain = "flatten(transform(_flat, es -> transform(filter(es, x -> NOT x.nested), x -> x.name)))"
     across = f"CASE WHEN size(_flat) > 1 THEN arrays_overlap({nested}, {plain}) ELSE false END"

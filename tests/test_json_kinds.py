@@ -69,4 +69,5 @@ def test_a_payload_is_parsed_once(spark):
 
 def test_a_value_is_described_once(spark):
     values = spark.range(2).selectExpr("parse_json(string(id)) AS v").where("is_variant_null(v) = false")
+    assert _plan(J.with_kinds(values, {"value": "v"})).count("schemaOfVariant(") == 1
     assert _plan(values.select(F.expr(J.integer_field("v", "a")))).count("schemaOfVariant(") == 1
