@@ -32,11 +32,11 @@ from eventlake.operators.parallel import by_key
 REQUIRED_KEYS = ("event_type", "timestamp")
 
 
-def _holds_both_names(kind: str, v: str) -> str:
-    """SQL: an array holding both key names as elements, or a string holding both as substrings."""
+def _holds_both_names(kind: str, v: str, place: str) -> str:
+    """SQL: at ``place`` in a variant, an array with both key names as elements or a string with both as substrings."""
     a, b = (f"'{k}'" for k in REQUIRED_KEYS)
-    elements = f"try_variant_get({v}, '$', 'array<string>')"
-    text = f"cast({v} AS STRING)"
+    elements = f"try_variant_get({v}, '{place}', 'array<string>')"
+    text = f"try_variant_get({v}, '{place}', 'string')"
     return (
         f"CASE WHEN {kind} = 'array' THEN coalesce(array_contains({elements}, {a}) AND array_contains({elements}, {b}), false) "
         f"WHEN {kind} = 'string' THEN contains({text}, {a}) AND contains({text}, {b}) ELSE false END"
@@ -50,17 +50,19 @@ def route_text(df: DataFrame, text: str = "payload", decoded: str | None = None)
     optional boolean column, false when base64 decoding failed, to tell ``base64`` from
     ``encoding`` errors.
     """
-    parsed = J.with_parsed(df, f"`{text}`", "event")
+    # The route depends on few members; the event itself is only taken out of the list where it is read.
+    parsed = J.with_parsed(df, f"`{text}`", "_listed", J.parse_listed)
+    sent = "$[0]"
     kind = J.top_kind(f"`{text}`")
-    has_keys = " AND ".join(f"{J.field('event', k)} IS NOT NULL" for k in REQUIRED_KEYS)
+    has_keys = " AND ".join(f"{J.field('_listed', k, sent)} IS NOT NULL" for k in REQUIRED_KEYS)
     base64_failed = f"NOT `{decoded}`" if decoded else "false"
     reason = (
         f"CASE WHEN {base64_failed} THEN 'base64' "
         f"WHEN `{text}` IS NULL THEN 'encoding' "
-        "WHEN event IS NULL THEN 'json' "
+        "WHEN _listed IS NULL THEN 'json' "
         f"WHEN startswith(`{text}`, '{{') THEN CASE WHEN NOT ({has_keys}) THEN 'schema' END "
         f"WHEN {kind} IN ('number', 'boolean', 'null') THEN 'not_object' "
-        f"WHEN {_holds_both_names(kind, 'event')} THEN 'not_object' "
+        f"WHEN {_holds_both_names(kind, '_listed', sent)} THEN 'not_object' "
         f"WHEN {kind} IN ('array', 'string') THEN 'schema' "
         f"WHEN NOT ({has_keys}) THEN 'schema' END"
     )
@@ -68,7 +70,7 @@ def route_text(df: DataFrame, text: str = "payload", decoded: str | None = None)
         "CASE WHEN reason IN ('base64', 'encoding', 'json', 'not_object') THEN 'error' "
         "WHEN reason = 'schema' THEN 'invalid' ELSE 'raw' END"
     )
-    et = J.field("event", "event_type")
+    et = J.field("_listed", "event_type", sent)
     et_kind = J.kind(et)
     type_dir = (
         f"CASE WHEN route <> 'raw' THEN NULL "
@@ -78,9 +80,11 @@ def route_text(df: DataFrame, text: str = "payload", decoded: str | None = None)
         f"ELSE cast({et} AS STRING) END"
     )
     return (
-        parsed.withColumn("reason", F.expr(reason))
+        parsed.withColumn("event", F.expr(f"try_variant_get(_listed, '{sent}')"))
+        .withColumn("reason", F.expr(reason))
         .withColumn("route", F.expr(route))
         .withColumn("type_dir", F.expr(type_dir))
+        .drop("_listed")
     )
 
 
